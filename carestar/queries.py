@@ -119,3 +119,194 @@ def encounter_charge_report_all_areas(spark: SparkSession, base: str) -> DataFra
 def report_row_cap(spark: SparkSession, base: str) -> DataFrame:
     params = ReportParams(row_cap=10_000)
     return rep.encounter_charge_report(load_warehouse(spark, base), params)
+
+
+# Transactions and data quality.
+
+from carestar.plans import charge_analytics as ca  # noqa: E402
+from carestar.plans import quality as qa  # noqa: E402
+from carestar.plans import transactions as tx  # noqa: E402
+from carestar.plans import visit_analytics as va  # noqa: E402
+
+
+def transaction_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return tx.transaction_exact_duplicates(load_warehouse(spark, base).billing_transaction_fact)
+
+
+def reversal_netted_charges(spark: SparkSession, base: str) -> DataFrame:
+    return ca.reversal_netted_charges(load_warehouse(spark, base).billing_transaction_fact)
+
+
+def late_charge_detection(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return tx.late_charges(w.billing_transaction_fact, w.date_dim, 30)
+
+
+def referential_orphans(spark: SparkSession, base: str) -> DataFrame:
+    return qa.referential_orphans(load_warehouse(spark, base))
+
+
+def sentinel_key_usage(spark: SparkSession, base: str) -> DataFrame:
+    return qa.sentinel_key_usage(load_warehouse(spark, base))
+
+
+def charges_without_encounter(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return qa.charges_without_encounter(w.billing_transaction_fact, w.encounter_fact)
+
+
+def visits_without_encounter(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return qa.visits_without_encounter(w.visit_fact, w.encounter_fact)
+
+
+def duplicate_current_members(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    eligible = enc.scoped_eligible_visits(w.visit_fact, rep.window_scope(w, DEFAULTS)).drop(*TAGS)
+    return qa.duplicate_current_members(eligible, w, DEFAULTS.service_area)
+
+
+def provider_current_version_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return qa.provider_current_version_conflicts(load_warehouse(spark, base).provider_dim)
+
+
+def patient_current_version_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return qa.patient_current_version_conflicts(load_warehouse(spark, base).patient_dim)
+
+
+def patient_mrn_variants(spark: SparkSession, base: str) -> DataFrame:
+    return qa.patient_mrn_variants(load_warehouse(spark, base).patient_dim)
+
+
+# Charge analytics.
+
+def monthly_charge_totals(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.monthly_charge_totals(w.billing_transaction_fact, w.department_dim, w.date_dim)
+
+
+def department_charge_summary(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.department_charge_summary(w.billing_transaction_fact, w.department_dim)
+
+
+def provider_productivity(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.provider_productivity(w.billing_transaction_fact, w.date_dim)
+
+
+def transaction_type_totals(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.transaction_type_totals(w.billing_transaction_fact, w.date_dim)
+
+
+def top_procedure_codes_by_department(spark: SparkSession, base: str) -> DataFrame:
+    return ca.top_procedure_codes_by_department(load_warehouse(spark, base).billing_transaction_fact, 10)
+
+
+def procedure_code_totals(spark: SparkSession, base: str) -> DataFrame:
+    return ca.procedure_code_totals(load_warehouse(spark, base).billing_transaction_fact)
+
+
+def location_charge_rollup(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.location_charge_rollup(w.billing_transaction_fact, w.department_dim)
+
+
+def encounter_charge_span(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.encounter_charge_span(w.billing_transaction_fact, w.date_dim)
+
+
+def weekly_charge_change(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.weekly_charge_change(w.billing_transaction_fact, w.department_dim, w.date_dim)
+
+
+def charge_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.charge_lag_percentiles(w.billing_transaction_fact, w.date_dim)
+
+
+def heavy_hitter_procedure_codes(spark: SparkSession, base: str) -> DataFrame:
+    return ca.heavy_hitter_procedure_codes(load_warehouse(spark, base).billing_transaction_fact, 0.01)
+
+
+def charge_amount_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return ca.charge_amount_outliers(load_warehouse(spark, base).billing_transaction_fact)
+
+
+def hb_pb_category_mix(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.hb_pb_category_mix(w.encounter_fact, w.billing_transaction_fact, w.date_dim)
+
+
+def primary_account_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ca.primary_account_mismatch(w.visit_fact, w.billing_transaction_fact, w.billing_account_fact)
+
+
+# Visit analytics.
+
+def encounter_closure_lag(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.encounter_closure_lag(w.visit_fact, w.date_dim)
+
+
+def place_of_service_encounters(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.place_of_service_encounters(w.encounter_fact, w.place_of_service_dim, w.date_dim)
+
+
+def financial_class_mix(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.financial_class_mix(w.visit_fact, w.appointment_profile_dim, w.date_dim)
+
+
+def encounter_type_volume(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.encounter_type_volume(w.encounter_fact, w.date_dim)
+
+
+def app_visit_share(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.app_visit_share(w.visit_fact, w.provider_dim, w.date_dim)
+
+
+def appointment_status_mix(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.appointment_status_mix(w.visit_fact, w.appointment_profile_dim, w.date_dim)
+
+
+def no_show_rate_by_provider(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.no_show_rate_by_provider(w.visit_fact, w.appointment_profile_dim)
+
+
+def open_encounter_backlog(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.open_encounter_backlog(w.visit_fact, w.appointment_profile_dim)
+
+
+def visits_without_charges(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.visits_without_charges(w.visit_fact, w.appointment_profile_dim, w.billing_transaction_fact)
+
+
+def patient_visit_history(spark: SparkSession, base: str) -> DataFrame:
+    return va.patient_visit_history(load_warehouse(spark, base).encounter_fact)
+
+
+def frequent_no_show_patients(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.frequent_no_show_patients(w.visit_fact, w.appointment_profile_dim, 3)
+
+
+def daily_visit_volume_moving_average(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.daily_visit_volume_moving_average(w.visit_fact, w.appointment_profile_dim, w.department_dim, w.date_dim)
+
+
+def repeat_visits_within_7_days(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.repeat_visits_within_7_days(w.visit_fact, w.appointment_profile_dim, w.date_dim, 7)
