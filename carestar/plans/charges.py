@@ -16,7 +16,6 @@ from carestar.functions.labels import charge_category
 from carestar.operators.relational import any_null, bounded_broadcast, top_n_per_group
 from carestar.params import HOSPITAL, PROFESSIONAL
 from carestar.plans.scope import AREA_TAG, TAGS, Scope
-from carestar.plans.transactions import current_charges
 
 GRAIN = (
     "ServiceDateKey",
@@ -43,19 +42,20 @@ _SOURCE_NAMES = {
 
 
 def scoped_charge_detail(
-    transactions: DataFrame,
+    charge_lines: DataFrame,
     encounters: DataFrame,
     departments: DataFrame,
     scope: Scope,
 ) -> DataFrame:
     """Net charges per scope tags, grain, billing system, account and procedure code.
 
-    Current lines of type 'Charge' with a service date in a window, an existing
-    encounter with a positive key, and a transaction department (not the
-    service department) in a covered area.  Measures: summed amount and
-    quantity, and the count of lines with a non-zero amount.
+    ``charge_lines`` are current charge lines (see ``current_charges``); a job
+    that runs several windows stages them once.  Kept: lines with a service
+    date in a window, an existing encounter with a positive key, and a
+    transaction department (not the service department) in a covered area.
+    Measures: summed amount and quantity, and the count of non-zero amounts.
     """
-    lines = current_charges(transactions).where(F.col("encounter_key") > 0)
+    lines = charge_lines.where(F.col("encounter_key") > 0)
     lines = scope.restrict(lines, "service_date_key")
     area = F.col("service_area_epic_id")
     in_area = departments.where(F.array_contains(scope.area_array(departments), area)).select(

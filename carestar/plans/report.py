@@ -42,6 +42,7 @@ from carestar.plans.dimensions import (
     service_departments_by_area,
 )
 from carestar.plans.encounters import closure_columns, scoped_eligible_visits, scoped_non_visit_encounters
+from carestar.plans.transactions import current_charges
 from carestar.plans.scope import AREA_TAG, TAGS, WINDOW_TAG, Scope, Window as ScopeWindow, single_scope
 from carestar.sources.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from carestar.sources.warehouse import Warehouse
@@ -66,8 +67,11 @@ class ReportInputs:
     accounts: DataFrame
 
 
-def report_inputs(w: Warehouse, scope: Scope) -> ReportInputs:
-    detail = scoped_charge_detail(w.billing_transaction_fact, w.encounter_fact, w.department_dim, scope)
+def report_inputs(w: Warehouse, scope: Scope, charge_lines: DataFrame | None = None) -> ReportInputs:
+    """Build the shared inputs; ``charge_lines`` may be pre-staged current charge lines."""
+    if charge_lines is None:
+        charge_lines = current_charges(w.billing_transaction_fact)
+    detail = scoped_charge_detail(charge_lines, w.encounter_fact, w.department_dim, scope)
     summary = scoped_charge_summary(detail)
     return ReportInputs(
         summary=summary,
@@ -432,13 +436,14 @@ def scoped_report(
     scope: Scope,
     branches: tuple[str, ...] = tuple(BRANCHES),
     row_cap: int | None = None,
+    charge_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Bag union of the chosen branches, with the scope tags in front.
 
     With ``row_cap`` each branch keeps its first ``row_cap`` rows in the total
     order (a distributed top-k: per-partition top-k, then one merge).
     """
-    inp = report_inputs(w, scope)
+    inp = report_inputs(w, scope, charge_lines)
     parts = []
     for name in branches:
         rows = BRANCHES[name](inp)
@@ -521,12 +526,16 @@ def encounter_charge_report_by_month(
     first_month: str = "2018-07",
     last_month: str = "2019-06",
     service_area: str = "10",
+    months: list[str] | None = None,
+    charge_lines: DataFrame | None = None,
 ) -> DataFrame:
     """The report for each calendar month, ``ReportMonth`` first, in one pass.
 
     A row dated the first of a month belongs to two windows and appears in both.
+    ``months`` (``yyyy-MM`` labels) overrides the first/last range.
     """
-    months = month_labels(first_month, last_month)
+    if months is None:
+        months = month_labels(first_month, last_month)
     scope = Scope(windows=monthly_windows(w.date_dim, months), areas=(service_area,))
-    rows = scoped_report(w, scope)
+    rows = scoped_report(w, scope, charge_lines=charge_lines)
     return rows.select(F.col(WINDOW_TAG).alias("ReportMonth"), *REPORT_COLUMNS)

@@ -239,3 +239,17 @@ def repeat_visits_within_7_days(
         "NextAppointmentDateKey",
         days.cast("int").alias("DaysBetween"),
     )
+
+
+def distinct_patients_by_department_month(encounters: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Encounters (exact) and distinct patients (HyperLogLog++ estimate, 1% error) per department and month."""
+    held = encounters.where(
+        (F.col("encounter_key") > 0) & (F.col("count") == 1) & (F.col("patient_durable_key") > 0)
+    )
+    held = with_calendar(held, date_dim, "date_key", "Encounter")
+    return held.groupBy(
+        F.col("department_key").alias("DepartmentKey"), F.col("EncounterYearMonth").alias("YearMonth")
+    ).agg(
+        F.count(F.lit(1)).alias("Encounters"),
+        F.approx_count_distinct("patient_durable_key", 0.01).cast("bigint").alias("Patients"),
+    )

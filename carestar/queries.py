@@ -16,6 +16,7 @@ from carestar.plans import dimensions as dim
 from carestar.plans import encounters as enc
 from carestar.plans import report as rep
 from carestar.plans.scope import TAGS
+from carestar.plans.transactions import current_charges
 from carestar.sources.warehouse import load_warehouse
 
 DEFAULTS = ReportParams()
@@ -25,7 +26,7 @@ def _scoped_detail(spark: SparkSession, base: str):
     w = load_warehouse(spark, base)
     scope = rep.window_scope(w, DEFAULTS)
     return w, scope, ch.scoped_charge_detail(
-        w.billing_transaction_fact, w.encounter_fact, w.department_dim, scope
+        current_charges(w.billing_transaction_fact), w.encounter_fact, w.department_dim, scope
     )
 
 
@@ -310,3 +311,65 @@ def daily_visit_volume_moving_average(spark: SparkSession, base: str) -> DataFra
 def repeat_visits_within_7_days(spark: SparkSession, base: str) -> DataFrame:
     w = load_warehouse(spark, base)
     return va.repeat_visits_within_7_days(w.visit_fact, w.appointment_profile_dim, w.date_dim, 7)
+
+
+# Approximate, graph and model queries.
+
+from carestar.plans import graph as gr  # noqa: E402
+from carestar.plans import jobs as jb  # noqa: E402
+from carestar.plans import loading as ld  # noqa: E402
+from carestar.plans import risk_model as rm  # noqa: E402
+from carestar.sources.schemas import REPORT_COLUMNS, table_schema  # noqa: E402
+from carestar.sources.sinks import new_run_folder  # noqa: E402
+
+
+def distinct_patients_by_department_month(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.distinct_patients_by_department_month(w.encounter_fact, w.date_dim)
+
+
+def account_encounter_components(spark: SparkSession, base: str) -> DataFrame:
+    return gr.account_encounter_components(load_warehouse(spark, base).billing_transaction_fact)
+
+
+def no_show_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return rm.no_show_scores(w.visit_fact, w.appointment_profile_dim, w.date_dim)
+
+
+# Jobs that write: each run gets a fresh folder under spark.checkpoint.dir.
+
+def transaction_latest_version(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    store = tx.CurrentTransactionStore(
+        spark, new_run_folder(spark, "current_transactions"), table_schema("billing_transaction_fact")
+    )
+    return store.upsert(w.billing_transaction_fact)
+
+
+def transaction_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return ld.split_validated_transactions(
+        w.billing_transaction_fact, w.date_dim, new_run_folder(spark, "validated_transactions")
+    )
+
+
+def source_load_validation(spark: SparkSession, base: str) -> DataFrame:
+    return ld.load_tables(spark, base, new_run_folder(spark, "loaded_tables"))
+
+
+def incremental_charge_detail_restart(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    run = new_run_folder(spark, "charge_detail_by_day")
+    out = jb.incremental_charge_detail(w, f"{run}/detail", f"{run}/work", DEFAULTS)
+    fields = charge_detail(spark, base).schema.fields
+    if out is None:
+        return charge_detail(spark, base).limit(0)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+
+def encounter_charge_report_backfill(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    run = new_run_folder(spark, "report_backfill")
+    out = jb.backfill_report(w, f"{run}/report", f"{run}/work")
+    return out.select(F.col("ReportMonth").cast("string"), *REPORT_COLUMNS)
