@@ -26,13 +26,15 @@ from carestar.operators.relational import bounded_broadcast
 CUTOFF_DATE_KEY = 20190401
 _SMOOTHING = 20.0
 
-CATEGORICAL = {
-    "department": F.col("department_key").cast("string"),
-    "provider": F.col("primary_visit_provider_durable_key").cast("string"),
-    "visit_type": F.col("visit_type"),
-    "weekday": F.col("day_of_week"),
-    "hour": F.floor(F.col("appointment_time_of_day_key") / 100).cast("string"),
-}
+def _categorical() -> dict[str, F.Column]:
+    """Visit attributes known before the appointment, each target-encoded."""
+    return {
+        "department": F.col("department_key").cast("string"),
+        "provider": F.col("primary_visit_provider_durable_key").cast("string"),
+        "visit_type": F.col("visit_type"),
+        "weekday": F.col("day_of_week"),
+        "hour": F.floor(F.col("appointment_time_of_day_key") / 100).cast("string"),
+    }
 
 
 def labelled_visits(visits: DataFrame, profiles: DataFrame, date_dim: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def _patient_history(rows: DataFrame) -> DataFrame:
 
 def _features(rows: DataFrame, train: DataFrame, base_rate: F.Column) -> tuple[DataFrame, list[str]]:
     names = []
-    for name, expr in CATEGORICAL.items():
+    for name, expr in _categorical().items():
         rates = (
             train.withColumn("_v", expr)
             .groupBy("_v")

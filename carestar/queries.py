@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.params import ReportParams
+from carestar.plans import charge_analytics as ca
 from carestar.plans import charges as ch
 from carestar.plans import dimensions as dim
 from carestar.plans import encounters as enc
+from carestar.plans import graph as gr
+from carestar.plans import jobs as jb
+from carestar.plans import loading as ld
+from carestar.plans import quality as qa
 from carestar.plans import report as rep
+from carestar.plans import risk_model as rm
+from carestar.plans import transactions as tx
+from carestar.plans import visit_analytics as va
 from carestar.plans.scope import TAGS
 from carestar.plans.transactions import current_charges
+from carestar.sources.schemas import REPORT_COLUMNS, table_schema
+from carestar.sources.sinks import new_run_folder
 from carestar.sources.warehouse import load_warehouse
 
 DEFAULTS = ReportParams()
@@ -124,10 +134,6 @@ def report_row_cap(spark: SparkSession, base: str) -> DataFrame:
 
 # Transactions and data quality.
 
-from carestar.plans import charge_analytics as ca  # noqa: E402
-from carestar.plans import quality as qa  # noqa: E402
-from carestar.plans import transactions as tx  # noqa: E402
-from carestar.plans import visit_analytics as va  # noqa: E402
 
 
 def transaction_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -315,12 +321,6 @@ def repeat_visits_within_7_days(spark: SparkSession, base: str) -> DataFrame:
 
 # Approximate, graph and model queries.
 
-from carestar.plans import graph as gr  # noqa: E402
-from carestar.plans import jobs as jb  # noqa: E402
-from carestar.plans import loading as ld  # noqa: E402
-from carestar.plans import risk_model as rm  # noqa: E402
-from carestar.sources.schemas import REPORT_COLUMNS, table_schema  # noqa: E402
-from carestar.sources.sinks import new_run_folder  # noqa: E402
 
 
 def distinct_patients_by_department_month(spark: SparkSession, base: str) -> DataFrame:

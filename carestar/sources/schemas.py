@@ -64,9 +64,37 @@ TABLE_DDL: dict[str, str] = {
 TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "timestamp": T.TimestampType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def _type_of(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal(") : -1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
+def schema_of(columns: str) -> T.StructType:
+    """A StructType from ``"name type, name type"`` (the types listed above), built without a session."""
+    fields = []
+    for item in columns.split(", "):
+        col, kind = item.strip().split(" ")
+        fields.append(T.StructField(col, _type_of(kind), True))
+    return T.StructType(fields)
+
+
 def table_schema(name: str) -> T.StructType:
     """The declared schema of a warehouse table."""
-    return T.StructType.fromDDL(TABLE_DDL[name])
+    return schema_of(TABLE_DDL[name])
 
 
 # The 51 report columns, in order, with their types.
@@ -92,5 +120,5 @@ REPORT_DDL = (
     "WH_OpenEncounters int"
 )
 
-REPORT_SCHEMA: T.StructType = T.StructType.fromDDL(REPORT_DDL)
+REPORT_SCHEMA: T.StructType = schema_of(REPORT_DDL)
 REPORT_COLUMNS: tuple[str, ...] = tuple(f.name for f in REPORT_SCHEMA.fields)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from carestar.params import CHARGE
 from carestar.plans.transactions import current_transactions
-from carestar.sources.schemas import table_schema
+from carestar.sources.schemas import schema_of, table_schema
 from carestar.sources.sinks import _fs, committed
 
 STATE_COLUMNS = (
@@ -37,7 +37,7 @@ STATE_COLUMNS = (
     "posted_at",
 )
 
-RESULT_SCHEMA = T.StructType.fromDDL(
+RESULT_SCHEMA = schema_of(
     "encounter_key bigint, billing_system_type string, NetAmount decimal(28,2), Lines bigint, "
     "LastPostedAt timestamp_ntz"
 )
