@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,14 @@ def report_inputs(w: Warehouse, scope: Scope, charge_lines: DataFrame | None = N
     """Build the shared inputs; ``charge_lines`` may be pre-staged current charge lines."""
     if charge_lines is None:
         charge_lines = current_charges(w.billing_transaction_fact)
-    detail = scoped_charge_detail(charge_lines, w.encounter_fact, w.department_dim, scope)
+    # The charge detail feeds the summary twice (sums and ranked accounts) and
+    # through it all four branches, each pruning different columns, so the
+    # transaction scan and its deduplication shuffle would run once per
+    # consumer.  Staging it once keeps that to a single pass; it holds the
+    # window's aggregated charges only and spills to disk when memory is short.
+    detail = scoped_charge_detail(charge_lines, w.encounter_fact, w.department_dim, scope).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     summary = scoped_charge_summary(detail)
     return ReportInputs(
         summary=summary,
