@@ -16,8 +16,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Files holding shared common table expressions rather than a query of their own.
+INCLUDES = ("report_inputs", "current_lines")
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "report_inputs")
+    """Names of the queries that have reference SQL."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in INCLUDES)
 
 
 def reference_sql(name: str) -> str:

@@ -147,3 +147,14 @@ def test_row_cap_keeps_first_rows_in_total_order(spark, data_root):
     expected = full.orderBy(*rep.total_order()).limit(50)
     assert capped.count() == 50
     assert capped.exceptAll(expected).isEmpty()
+
+
+def test_no_show_model_ranks_held_out_visits(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = Q.no_show_risk_model(spark, str(data_root / "sf0.1")).cache()
+    assert scored.count() >= 2000
+    assert scored.where("NoShowProbability < 0 OR NoShowProbability > 1").isEmpty()
+    assert scored.where("encounter_key IS NULL").isEmpty()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="NoShowProbability", labelCol="Label").evaluate(scored)
+    assert auc >= 0.60
