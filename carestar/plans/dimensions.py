@@ -14,9 +14,8 @@ from carestar.params import (
     FACILITY_ID_TYPE,
     PROVIDER_ID_TYPE,
 )
+from carestar.plans.scope import AREA_TAG
 
-# Tag column naming the service area a report row belongs to.
-AREA_TAG = "_area"
 
 
 def appointment_statuses(profiles: DataFrame) -> DataFrame:

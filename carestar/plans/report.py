@@ -43,8 +43,8 @@ from carestar.plans.dimensions import (
     service_departments_by_area,
 )
 from carestar.plans.encounters import closure_columns, scoped_eligible_visits, scoped_non_visit_encounters
+from carestar.plans.scope import AREA_TAG, TAGS, WINDOW_TAG, DateWindow, Scope, single_scope
 from carestar.plans.transactions import current_charges
-from carestar.plans.scope import AREA_TAG, TAGS, WINDOW_TAG, Scope, Window as ScopeWindow, single_scope
 from carestar.sources.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from carestar.sources.warehouse import Warehouse
 
@@ -483,7 +483,7 @@ def encounter_charge_report_all_areas(w: Warehouse, params: ReportParams = Repor
     and sentinel departments join every area's rows.
     """
     lo, hi = resolve_window(w.date_dim, params.start, params.end)
-    scope = Scope(windows=(ScopeWindow("window", lo, hi),), areas=None)
+    scope = Scope(windows=(DateWindow("window", lo, hi),), areas=None)
     rows = scoped_report(w, scope)
     return rows.select(F.col(AREA_TAG).alias("ServiceAreaEpicId"), *REPORT_COLUMNS)
 
@@ -505,7 +505,7 @@ def _next_month(label: str) -> str:
     return f"{y:04d}-{m:02d}"
 
 
-def monthly_windows(date_dim: DataFrame, months: list[str]) -> tuple[ScopeWindow, ...]:
+def monthly_windows(date_dim: DataFrame, months: list[str]) -> tuple[DateWindow, ...]:
     """Each month's window, first day to first day of the next month, both inclusive.
 
     Bounds are resolved through date_dim like a single report's window; a
@@ -524,7 +524,7 @@ def monthly_windows(date_dim: DataFrame, months: list[str]) -> tuple[ScopeWindow
             raise ValueError(f"date {r['d']} matches {r['n']} date_dim rows")
         keys[r["d"]] = r["k"]
     return tuple(
-        ScopeWindow(m, keys.get(f"{m.replace('-', '')}01"), keys.get(f"{_next_month(m).replace('-', '')}01"))
+        DateWindow(m, keys.get(f"{m.replace('-', '')}01"), keys.get(f"{_next_month(m).replace('-', '')}01"))
         for m in months
     )
 

@@ -21,7 +21,7 @@ TAGS = (WINDOW_TAG, AREA_TAG)
 
 
 @dataclass(frozen=True)
-class Window:
+class DateWindow:
     """A labelled window of date keys, inclusive at both ends; a NULL bound matches nothing."""
 
     label: str
@@ -36,7 +36,7 @@ class Scope:
     ``areas=None`` means every non-NULL service area found in department_dim.
     """
 
-    windows: tuple[Window, ...]
+    windows: tuple[DateWindow, ...]
     areas: tuple[str, ...] | None
 
     def area_array(self, departments: DataFrame) -> Column:
@@ -68,4 +68,4 @@ class Scope:
 
 
 def single_scope(lo: int | None, hi: int | None, area: str) -> Scope:
-    return Scope(windows=(Window("window", lo, hi),), areas=(area,))
+    return Scope(windows=(DateWindow("window", lo, hi),), areas=(area,))
