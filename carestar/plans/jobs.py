@@ -25,14 +25,19 @@ from carestar.sources.warehouse import Warehouse
 
 
 def stage_charge_lines(w: Warehouse, path: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Write the current charge lines (optionally only service dates in [lo, hi]) once; reuse after."""
+    """Write the current charge lines once per run, partitioned by service date key; reuse after.
+
+    Optionally only service dates in [lo, hi].  Partitioning by service date
+    lets each unit's window filter prune the staged table to its own days.
+    """
     spark = w.spark
     if not committed(spark, path):
         lines = current_charges(w.billing_transaction_fact)
         if lo is not None and hi is not None:
             lines = lines.where(F.col("service_date_key").between(lo, hi))
-        lines.write.mode("overwrite").parquet(path)
-    return spark.read.schema(w.billing_transaction_fact.schema).parquet(path)
+        lines.write.mode("overwrite").partitionBy("service_date_key").parquet(path)
+    schema = w.billing_transaction_fact.schema
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
 
 
 def backfill_report(
