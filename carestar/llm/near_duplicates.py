@@ -8,8 +8,9 @@ spite of what was seen, and pairs below ``miss`` are given up.  What survives is
 compared on its full sets.
 
 A large group of near copies is never compared pair by pair.  Each node of a
-bucket is first compared with two members; after that, only nodes that are still
-in different components are.
+bucket is compared with one hub, a node that has much company in its buckets.  Two nodes that this leaves in different components can only be similar
+if they share a shingle that the hub lacks, or if one of them is small; so they
+meet again in much smaller buckets, one for each such shingle.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from carestar.operators.components import connected_components
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
+CENTRES = 2  # times that nodes meet again by the shingles that their hub lacks
 BATCH = 32  # hashes compared between two looks at the posterior
 
 _rng = np.random.default_rng(11)
@@ -148,24 +150,29 @@ def _prune(fewest: list[int]):
     return run
 
 
-def _confirm(words: int, percent: int, remembered: int = 64):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        recent: OrderedDict[int, np.ndarray] = OrderedDict()
+def _remembered_sets(words: int, most: int = 64):
+    """A function from a node and its packed text to its shingle set; it keeps the latest sets, as hubs come often."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    recent: OrderedDict[int, np.ndarray] = OrderedDict()
+
+    def shingles(node: int, packed: pa.Scalar) -> np.ndarray:
+        if node not in recent:
+            recent[node] = next(shingle_sets(pa.array([unpack(packed.as_py()).decode()], pa.string()), words))
+            if len(recent) > most:
+                recent.popitem(last=False)
+        recent.move_to_end(node)
+        return recent[node]
+
+    return shingles
 
-        def shingles(node: int, packed: pa.Scalar) -> np.ndarray:
-            if node not in recent:
-                text = unpack(packed.as_py()).decode()
-                recent[node] = next(shingle_sets(pa.array([text], pa.string()), words))
-                if len(recent) > remembered:
-                    recent.popitem(last=False)
-            recent.move_to_end(node)
-            return recent[node]
 
+def _confirm(words: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _remembered_sets(words)
         for batch in batches:
             linked = []
-            for a, b, x, y in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("_x"), batch.column("_y")):
-                one, two = shingles(a, x), shingles(b, y)
+            for a, b, x, y in zip(*(batch.column(c) for c in ("a", "b", "_x", "_y"))):
+                one, two = shingles(a.as_py(), x), shingles(b.as_py(), y)
                 shared = len(np.intersect1d(one, two, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -185,11 +192,86 @@ def _links(pairs: DataFrame, sketches: DataFrame, words: int, percent: int, miss
     return staged(beside(likely, "_text").mapInArrow(_confirm(words, percent), "a long, b long"), "near-duplicate-links")
 
 
-def _pairs(*pairs: DataFrame) -> DataFrame:
-    both = pairs[0]
-    for more in pairs[1:]:
-        both = both.unionByName(more)
-    return both.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _to_hubs(stars: DataFrame) -> DataFrame:
+    return stars.select(F.col("node").alias("x"), F.col("hub").alias("y"))
+
+
+def _stars(placed: DataFrame) -> DataFrame:
+    """``bucket, node`` with a ``hub`` for each bucket; buckets of one node are left out.
+
+    The hub is the member that has most company on average over its ``own``
+    keys; or, where that member has itself a better hub, that one: so the many
+    buckets of a large group share its centre.
+    """
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
+    members = staged(placed.join(sizes, "bucket"), "bucket-members")
+    company = members.groupBy("node").agg((F.sum("_n") / F.max("own")).alias("_company"))
+    first = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("_company", "node")).alias("_first"))
+    hubs = staged(members.join(first, "bucket").select("bucket", "node", "_first"), "bucket-hubs")
+    centres = hubs.groupBy(F.col("node").alias("_node")).agg(F.max("_first")["node"].alias("hub"))
+    return staged(hubs.join(centres, F.col("_first.node") == F.col("_node")).select("bucket", "node", "hub"), "bucket-centres")
+
+
+def _split(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, with their ``component``, of the buckets that still hold more than one."""
+    marked = stars.join(labels, "node")
+    parts = marked.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return marked.join(parts.where("_low < _high").select("bucket"), "bucket")
+
+
+def _beside_hubs(apart: DataFrame, sketches: DataFrame, words: int) -> DataFrame:
+    """For each ``node, hub``: the node's set size, what it shares with the hub, and its other shingles."""
+    texts = sketches.select("node", "_text")
+    hubs = texts.select(F.col("node").alias("hub"), F.col("_text").alias("_hub_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _remembered_sets(words)
+        for batch in batches:
+            sizes, shared, outside = [], [], []
+            columns = (batch.column(c) for c in ("node", "_text", "hub", "_hub_text"))
+            for node, text, hub, hub_text in zip(*columns):
+                own = shingles(node.as_py(), text)
+                other = np.setdiff1d(own, shingles(hub.as_py(), hub_text), assume_unique=True)
+                sizes.append(len(own)), shared.append(len(own) - len(other)), outside.append(other.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c) for c in ("node", "hub")),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(shared, pa.int64()),
+                    pa.array(outside, pa.list_(pa.int64())),
+                ],
+                names=["node", "hub", "size", "shared", "outside"],
+            )
+
+    schema = "node long, hub long, size long, shared long, outside array<bigint>"
+    both = apart.join(texts, "node").join(hubs, "hub").select("node", "_text", "hub", "_hub_text")
+    return staged(both.mapInArrow(run, schema), "beside-hubs")
+
+
+def _across(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """All pairs of rows with equal ``keys`` that are in different components."""
+    y = rows.select(*keys, F.col("node").alias("y"), F.col("component").alias("_c"))
+    return rows.select(*keys, F.col("node").alias("x"), "component").join(y, keys).where("component < _c").select("x", "y")
+
+
+def _small_pairs(beside: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs beside one hub that can be similar by shingles of the hub alone.
+
+    Similar sets share at least ``percent / (100 + percent)`` of their sizes'
+    sum, so what ``x`` shares with the hub bounds the size of such a ``y``.
+    """
+    own = beside.select("node", "hub", "size", "shared").join(labels, "node")
+    low = F.ceil(F.col("size") * percent / 100).cast("long")
+    high = F.floor(F.col("shared") * (100 + percent) / percent).cast("long") - F.col("size")
+    hubs = labels.select(F.col("node").alias("hub"), F.col("component").alias("_main"))
+    far = own.join(hubs, "hub").where((F.col("component") != F.col("_main")) & (low <= high))
+    x = far.select("hub", F.col("node").alias("x"), F.col("component").alias("_c"), F.explode(F.sequence(low, high)).alias("size"))
+    y = own.select("hub", F.col("node").alias("y"), "size", "component")
+    return x.join(y, ["hub", "size"]).where("component != _c").select("x", "y")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
@@ -207,35 +289,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
         "shingle-sets",
     )
     bands = sketches.select(F.col("_row").alias("node"), "_bands").join(sets, "node", "left_semi")
-    placed = bands.select("node", F.explode("_bands").alias("band"))
-    buckets = placed.groupBy("band").agg(
-        F.count("*").alias("_n"),
-        F.min("node").alias("_hub"),
-        F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("_other"),
-    )
-    members = staged(placed.join(buckets.where("_n > 1"), "band").select("band", "node", "_hub", "_other"), "band-members")
-    nodes = members.select("node").distinct()
+    placed = bands.select(F.explode("_bands").alias("bucket"), "node", F.lit(BANDS).alias("own"))
+    stars = _stars(placed)
+    nodes = stars.select("node").distinct()
     close = staged(
         sketches.select(F.col("_row").alias("node"), "_signature", "_text").join(nodes, "node", "left_semi"), "near-duplicate-candidates"
     )
-    hubs = [members.select(F.col("node").alias("x"), F.col(hub).alias("y")) for hub in ("_hub", "_other")]
-    links = _links(_pairs(*hubs), close, words, percent, miss)
-    labels = _labels(nodes, links)
-
-    inside = members.select("band", "node").join(labels, "node")
-    shares = inside.groupBy("band", "component").agg(F.count("*").alias("_n"))
-    split = shares.groupBy("band").agg(F.max(F.struct("_n", "component"))["component"].alias("_main"), F.count("*").alias("_parts"))
-    apart = staged(inside.join(split.where("_parts > 1"), "band"), "split-bands")
-    outside = apart.where("component != _main").select("band", F.col("node").alias("x"), F.col("component").alias("_c"))
-    across = outside.join(apart.select("band", F.col("node").alias("y"), "component"), "band").where("_c != component")
-    more = _links(_pairs(across.select("x", "y")), close, words, percent, miss)
-    if not more.isEmpty():
-        labels = _labels(nodes, links.unionByName(more))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _links(_pairs(pairs), close, words, percent, miss)
+
+    found, beside = links(_to_hubs(stars)), []
+    labels = _labels(nodes, found)
+    for _ in range(CENTRES):
+        beside.append(_beside_hubs(_split(stars, labels).select("node", "hub").distinct(), close, words))
+        unlike = F.explode(F.transform("outside", lambda shingle: F.xxhash64("hub", shingle)))
+        stars = _stars(beside[-1].select(unlike.alias("bucket"), "node", F.size("outside").alias("own")))
+        found = found.unionByName(links(_to_hubs(stars)))
+        labels = _labels(nodes, found)
+    last = _across(_split(stars, labels), ["bucket"])
+    for near in beside:
+        last = last.unionByName(_small_pairs(near, labels, percent))
+    last = links(last)
+    if not last.isEmpty():
+        labels = _labels(nodes, found.unionByName(last))
 
     merged = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = merged.groupBy("component").agg(F.min("_least").alias("_first"))
-    found = merged.join(least, "component").select("_set", "_first")
-    result = sketches.drop("_signature", "_bands").join(found, "_set", "left").withColumn("_first", F.coalesce("_first", _by_id()))
+    groups = merged.join(least, "component").select("_set", "_first")
+    result = sketches.drop("_signature", "_bands").join(groups, "_set", "left").withColumn("_first", F.coalesce("_first", _by_id()))
     return result.select(
         *[c for c in docs.columns if c != "text"],
         "_text",
