@@ -129,8 +129,10 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold:
         (F.col("allowed") / F.lit(float(max(total["allowed"], 1)))).alias("trust"),
         (F.col("blocked") / F.lit(float(max(total["blocked"], 1)))).alias("distrust"),
     )
-    ranks = propagate(seeds, staged(host_links(ruled), "host-links"))
-    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") * max(total["pages"], 1) > threshold * F.col("pages"))
+    ranks = staged(propagate(seeds, staged(host_links(ruled), "host-links")), "host-trust")
+    mass = ranks.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).first()
+    trust, distrust = (F.col(c) / F.lit(mass[c] or 1.0) for c in ("trust", "distrust"))
+    bad = (distrust > trust) & (distrust * max(total["pages"], 1) > threshold * F.col("pages"))
     blocked = staged(hosts.join(ranks, "node").where(bad).select(F.col("node").alias("_host")), "distrusted-hosts")
     by_links = F.when(F.col("_host").isNotNull(), "block").otherwise("allow")
     return (
