@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.sources.sinks import shared_folder
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -36,18 +38,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centers).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and two combined hashes."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column (bigint); ``edges`` has ``src`` and ``dst``.
     Returns ``node, component``.  Raises if ``max_rounds`` rounds do not converge.
     """
+    context = edges.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(edges.sparkSession))
     current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    mark = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
-        current = nxt
-        if not changed:
+        before, mark, current = mark, _fingerprint(nxt), nxt
+        if mark == before:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

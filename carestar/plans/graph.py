@@ -30,7 +30,7 @@ def account_encounter_components(transactions: DataFrame) -> DataFrame:
     labelled = connected_components(nodes, edges)
     is_account = (F.col("node") % 2) == 0
     sizes = labelled.groupBy("component").agg(
-        F.min(F.when(is_account, F.col("node") / 2)).cast("bigint").alias("ComponentId"),
+        F.min(F.when(is_account, F.expr("node div 2"))).alias("ComponentId"),
         F.count_if(is_account).alias("Accounts"),
         F.count_if(~is_account).alias("Encounters"),
     )
@@ -38,7 +38,7 @@ def account_encounter_components(transactions: DataFrame) -> DataFrame:
         labelled.where(is_account)
         .join(sizes, "component")
         .select(
-            (F.col("node") / 2).cast("bigint").alias("billing_account_key"),
+            F.expr("node div 2").alias("billing_account_key"),
             "ComponentId",
             F.col("Accounts").cast("bigint").alias("Accounts"),
             F.col("Encounters").cast("bigint").alias("Encounters"),

@@ -24,14 +24,14 @@ from carestar.sources.sinks import Ledger, committed, path_exists, write_partiti
 from carestar.sources.warehouse import Warehouse
 
 
-def stage_charge_lines(w: Warehouse, path: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Write the current charge lines once per run, partitioned by service date key; reuse after.
+def stage_charge_lines(w: Warehouse, path: str, lo: int | None = None, hi: int | None = None, refresh: bool = False) -> DataFrame:
+    """Write the current charge lines, partitioned by service date key; a resumed run reuses them unless ``refresh``.
 
     Optionally only service dates in [lo, hi].  Partitioning by service date
     lets each unit's window filter prune the staged table to its own days.
     """
     spark = w.spark
-    if not committed(spark, path):
+    if refresh or not committed(spark, path):
         lines = current_charges(w.billing_transaction_fact)
         if lo is not None and hi is not None:
             lines = lines.where(F.col("service_date_key").between(lo, hi))
@@ -59,13 +59,13 @@ def backfill_report(
     """
     spark = w.spark
     ledger = Ledger(spark, f"{work_path}/ledger")
-    lines = stage_charge_lines(w, f"{work_path}/charge_lines")
+    lines = stage_charge_lines(w, f"{work_path}/charge_lines", refresh=bool(rerun))
     done = ledger.finished() - set(rerun)
     todo = [m for m in month_labels(first_month, last_month) if m not in done]
     for i in range(0, len(todo), months_per_job):
         batch = todo[i : i + months_per_job]
         rows = encounter_charge_report_by_month(w, service_area=service_area, months=batch, charge_lines=lines)
-        write_partitions(rows, out_path, "ReportMonth")
+        write_partitions(rows, out_path, "ReportMonth", tuple(m for m in batch if m in rerun))
         for month in batch:
             ledger.mark(month)
     return spark.read.parquet(out_path)
@@ -88,17 +88,17 @@ def incremental_charge_detail(
     spark = w.spark
     lo, hi = resolve_window(w.date_dim, params.start, params.end)
     ledger = Ledger(spark, f"{work_path}/ledger")
-    lines = stage_charge_lines(w, f"{work_path}/charge_lines", lo, hi)
-    days = sorted(r[0] for r in lines.select("service_date_key").distinct().collect()) if lo is not None and hi is not None else []
+    lines = stage_charge_lines(w, f"{work_path}/charge_lines", lo, hi, refresh=bool(rerun))
+    days = {r[0] for r in lines.select("service_date_key").distinct().collect()} if lo is not None and hi is not None else set()
     done = ledger.finished() - {str(d) for d in rerun}
     ran = 0
-    for day in days:
+    for day in sorted(days | set(rerun)):
         if str(day) in done:
             continue
         if stop_after is not None and ran >= stop_after:
             break
         detail = scoped_charge_detail(lines, w.encounter_fact, w.department_dim, single_scope(day, day, params.service_area))
-        write_partitions(detail.drop(*TAGS), out_path, "ServiceDateKey")
+        write_partitions(detail.drop(*TAGS), out_path, "ServiceDateKey", (day,) if day in rerun else ())
         ledger.mark(str(day))
         ran += 1
     return spark.read.parquet(out_path) if path_exists(spark, out_path) else None

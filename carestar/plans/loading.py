@@ -42,8 +42,9 @@ def load_tables(spark: SparkSession, base: str, out_path: str) -> DataFrame:
         df = read_table(spark, base, name)
         key = table_schema(name).fields[0].name
         outcome = F.when(F.col(key).isNull(), F.lit("quarantine")).otherwise(F.lit("loaded"))
-        df.withColumn(OUTCOME, outcome).write.mode("overwrite").partitionBy(OUTCOME).parquet(f"{out_path}/{name}")
-        written = spark.read.parquet(f"{out_path}/{name}")
+        marked = df.withColumn(OUTCOME, outcome)
+        marked.write.mode("overwrite").partitionBy(OUTCOME).parquet(f"{out_path}/{name}")
+        written = spark.read.schema(marked.schema).parquet(f"{out_path}/{name}")
         per_key = (
             written.groupBy(OUTCOME, key)
             .agg(F.count(F.lit(1)).alias("_n"))
@@ -75,10 +76,11 @@ def split_validated_transactions(transactions: DataFrame, date_dim: DataFrame, o
     """
     rows = validated_transactions(transactions, date_dim)
     outcome = F.when(F.col("Reason").isNull(), F.lit("validated")).otherwise(F.lit("quarantine"))
-    rows.withColumn(OUTCOME, outcome).write.mode("overwrite").partitionBy(OUTCOME).parquet(out_path)
+    marked = rows.withColumn(OUTCOME, outcome)
+    marked.write.mode("overwrite").partitionBy(OUTCOME).parquet(out_path)
     spark = transactions.sparkSession
     return (
-        spark.read.parquet(out_path)
+        spark.read.schema(marked.schema).parquet(out_path)
         .where(F.col(OUTCOME) == "quarantine")
         .select("billing_transaction_key", "Reason", "transaction_type", "service_date_key", "amount")
     )

@@ -23,7 +23,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +45,7 @@ from carestar.plans.encounters import closure_columns, scoped_eligible_visits, s
 from carestar.plans.scope import AREA_TAG, TAGS, WINDOW_TAG, DateWindow, Scope, single_scope
 from carestar.plans.transactions import current_charges
 from carestar.sources.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from carestar.sources.sinks import written_once
 from carestar.sources.warehouse import Warehouse
 
 APPOINTMENTS = "Appointments"
@@ -75,11 +75,9 @@ def report_inputs(w: Warehouse, scope: Scope, charge_lines: DataFrame | None = N
     # The charge detail feeds the summary twice (sums and ranked accounts) and
     # through it all four branches, each pruning different columns, so the
     # transaction scan and its deduplication shuffle would run once per
-    # consumer.  Staging it once keeps that to a single pass; it holds the
-    # window's aggregated charges only and spills to disk when memory is short.
-    detail = scoped_charge_detail(charge_lines, w.encounter_fact, w.department_dim, scope).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # consumer.  Writing it once keeps that to a single pass; it holds the
+    # window's aggregated charges only.
+    detail = written_once(scoped_charge_detail(charge_lines, w.encounter_fact, w.department_dim, scope), "charge-detail")
     summary = scoped_charge_summary(detail)
     return ReportInputs(
         summary=summary,

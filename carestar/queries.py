@@ -26,7 +26,7 @@ from carestar.plans import visit_analytics as va
 from carestar.plans.scope import TAGS
 from carestar.plans.transactions import current_charges
 from carestar.sources.schemas import REPORT_COLUMNS, table_schema
-from carestar.sources.sinks import new_run_folder
+from carestar.sources.sinks import new_run_folder, written_once
 from carestar.sources.warehouse import load_warehouse
 
 DEFAULTS = ReportParams()
@@ -120,7 +120,8 @@ def non_visit_charges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encounter_charge_report(spark: SparkSession, base: str) -> DataFrame:
-    return rep.encounter_charge_report(load_warehouse(spark, base), DEFAULTS)
+    """The report as a table, written to a fresh shared folder."""
+    return written_once(rep.encounter_charge_report(load_warehouse(spark, base), DEFAULTS), "encounter-charge-report")
 
 
 def encounter_charge_report_all_areas(spark: SparkSession, base: str) -> DataFrame:

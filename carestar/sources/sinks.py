@@ -33,6 +33,20 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for plans that read it several times.
+
+    Every call writes anew, so later changes of the source are seen.  A session
+    without a shared folder gets ``df`` itself, which each reader computes again.
+    """
+    try:
+        path = new_run_folder(df.sparkSession, job)
+    except NoSharedFolder:
+        return df
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,14 +63,20 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
+def write_partitions(df: DataFrame, path: str, partition_col: str, replace: tuple = ()) -> None:
+    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+
+    Partitions named in ``replace`` are also replaced when ``df`` has no rows for them.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    for unit in replace:
+        if df.where(F.col(partition_col) == unit).isEmpty():
+            df.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={unit}")
 
 
 class Ledger:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import oracle
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from carestar import queries as Q
+from carestar.operators.components import connected_components
 from carestar.params import ReportParams
 from carestar.plans import jobs
 from carestar.plans import report as rep
@@ -100,3 +104,22 @@ def test_load_validation_counts(spark, data_root):
             f"SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM {name} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)"
         ).fetchone()[0]
         assert (row.RowsRead, row.RowsNullKey, row.RowsRepeatedKey, row.RowsLoaded) == (total, nulls, repeated, total - nulls)
+
+
+def test_a_second_report_sees_a_changed_source(spark, data_root, tmp_path):
+    def billed(folder):
+        charges = rep.report_branch(load_warehouse(spark, str(folder)), "visit_charges", ReportParams(start="20190101", end="20190201", service_area="10"))
+        return charges.count()
+
+    shutil.copytree(data_root / "sf0.001", tmp_path / "tables", copy_function=shutil.copyfile)
+    assert billed(tmp_path / "tables") > 0
+    path = tmp_path / "tables/billing_transaction_fact.parquet"
+    table = pq.read_table(path)
+    pq.write_table(table.slice(0, 0), path)
+    assert billed(tmp_path / "tables") == 0
+
+
+def test_components_keep_large_keys(spark):
+    key = 2**53 + 1
+    nodes, edges = spark.createDataFrame([(key,), (key + 2,)], "node long"), spark.createDataFrame([(key, key + 2)], "src long, dst long")
+    assert {tuple(r) for r in connected_components(nodes, edges).collect()} == {(key, key), (key + 2, key)}
