@@ -23,7 +23,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.frames import read_table, staged
@@ -200,15 +200,37 @@ def _to_hubs(stars: DataFrame) -> DataFrame:
     return stars.select(F.col("node").alias("x"), F.col("hub").alias("y"))
 
 
-def _stars(placed: DataFrame) -> DataFrame:
-    """``bucket, node`` with a ``hub`` for each bucket; buckets of one node are left out.
+def _shared(placed: DataFrame) -> DataFrame:
+    """``placed`` without the buckets of one node, and with the number of nodes in the others as ``_n``."""
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
+    return staged(placed.join(sizes, "bucket"), "bucket-members")
+
+
+def _rare_shingles(beside: DataFrame, percent: int) -> DataFrame:
+    """Buckets of nodes beside one hub that share a shingle which the hub lacks.
+
+    A node that is similar to another must share at least ``need`` of its
+    ``others`` with it.  With all shingles in one order, rarest first, two such
+    nodes have one in common among their first ``others - need + 1``.  So a
+    passage that many texts quote brings together only those that consist of it.
+    """
+    unlike = F.explode(F.transform("outside", lambda shingle: F.xxhash64("hub", shingle)))
+    need = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100) - F.col("shared"))
+    others = F.size("outside")
+    members = _shared(beside.select(unlike.alias("bucket"), "node", "hub", others.alias("own"), (others - need + 1).alias("_first")))
+    same = Window.partitionBy("node", "hub")
+    alone = F.col("own") - F.count("*").over(same)
+    ranked = members.withColumn("_rank", alone + F.row_number().over(same.orderBy("_n", "bucket")))
+    return ranked.where("_rank <= _first").select("bucket", "node", "own", "_n")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """``bucket, node`` with a ``hub`` for each bucket.
 
     The hub is the member that has most company on average over its ``own``
     keys; or, where that member has itself a better hub, that one: so the many
     buckets of a large group share its centre.
     """
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
-    members = staged(placed.join(sizes, "bucket"), "bucket-members")
     company = members.groupBy("node").agg((F.sum("_n") / F.max("own")).alias("_company"))
     first = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("_company", "node")).alias("_first"))
     hubs = staged(members.join(first, "bucket").select("bucket", "node", "_first"), "bucket-hubs")
@@ -290,7 +312,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     )
     bands = sketches.select(F.col("_row").alias("node"), "_bands").join(sets, "node", "left_semi")
     placed = bands.select(F.explode("_bands").alias("bucket"), "node", F.lit(BANDS).alias("own"))
-    stars = _stars(placed)
+    stars = _stars(_shared(placed))
     nodes = stars.select("node").distinct()
     close = staged(
         sketches.select(F.col("_row").alias("node"), "_signature", "_text").join(nodes, "node", "left_semi"), "near-duplicate-candidates"
@@ -303,8 +325,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     labels = _labels(nodes, found)
     for _ in range(CENTRES):
         beside.append(_beside_hubs(_split(stars, labels).select("node", "hub").distinct(), close, words))
-        unlike = F.explode(F.transform("outside", lambda shingle: F.xxhash64("hub", shingle)))
-        stars = _stars(beside[-1].select(unlike.alias("bucket"), "node", F.size("outside").alias("own")))
+        stars = _stars(staged(_rare_shingles(beside[-1], percent), "rare-shingles"))
         found = found.unionByName(links(_to_hubs(stars)))
         labels = _labels(nodes, found)
     last = _across(_split(stars, labels), ["bucket"])
