@@ -10,7 +10,7 @@ compared on its full sets.
 A large group of near copies is never compared pair by pair.  Each node of a
 bucket is compared with one hub, a node that has much company in its buckets.  Two nodes that this leaves in different components can only be similar
 if they share a shingle that the hub lacks, or if one of them is small; so they
-meet again in much smaller buckets, one for each such shingle.
+meet again in much smaller buckets, one for each of the rarest such shingles.
 """
 
 from __future__ import annotations
