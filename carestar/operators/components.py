@@ -4,17 +4,17 @@ The alternating large-star and small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), converge in a
 logarithmic number of rounds.  Each round is a grouped minimum and a join
 on the node key, so a node of very high degree is combined map-side and
-split by AQE rather than gathered in one task.  Edge lineage is cut every
-round with ``checkpoint()`` into the shared checkpoint folder, so a lost
-executor never recomputes earlier rounds.
+split by AQE rather than gathered in one task.  Every round is written once to
+the shared work folder and read back, so a lost executor never recomputes
+earlier rounds; what tells that nothing changed is counted during that write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carestar.sources.sinks import shared_folder
+from carestar.sources.sinks import new_run_folder
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,9 +38,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centers).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges: their number and two combined hashes."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))).first())
+def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """``edges`` from a written table, and their number and two combined hashes, equal for equal sets of edges."""
+    seen = Observation()
+    path = new_run_folder(edges.sparkSession, "component-edges")
+    edges.observe(
+        seen,
+        F.count(F.lit(1)).alias("edges"),
+        F.bit_xor(F.xxhash64("src", "dst")).alias("one_way"),
+        F.bit_xor(F.xxhash64("dst", "src")).alias("other_way"),
+    ).write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path), seen.get
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -49,14 +57,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has a ``node`` column (bigint); ``edges`` has ``src`` and ``dst``.
     Returns ``node, component``.  Raises if ``max_rounds`` rounds do not converge.
     """
-    context = edges.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(edges.sparkSession))
-    current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
-    mark = _fingerprint(current)
+    downward = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current, mark = _written(downward.where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        before, mark, current = mark, _fingerprint(nxt), nxt
+        before = mark
+        current, mark = _written(_small_star(_large_star(current)))
         if mark == before:
             break
     else:
