@@ -20,12 +20,7 @@ from carestar.sources.sinks import new_run_folder
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
-    return (
-        both.join(least, "src")
-        .where(F.col("dst") > F.col("src"))
-        .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-        .distinct()
-    )
+    return both.join(least, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -70,3 +65,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     return nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.least(F.coalesce("_label", "node"), F.col("node")).alias("component")
     )
+
+
+def near_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest id at most two edges away.
+
+    Nodes with one label are always connected; connected nodes share a label
+    where one node links them all.  That takes three shuffles, against several
+    rounds for :func:`connected_components`.  Returns ``node, component``.
+    """
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_m")).withColumnRenamed("src", "dst")
+    return both.join(least, "dst").groupBy(F.col("src").alias("node")).agg(F.min("_m").alias("component"))
