@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.frames import read_table, staged
 from carestar.llm.hashing import FOLDED, NON_SPACE, Running, mix, text_slices, word_bounds
-from carestar.operators.components import connected_components
+from carestar.operators.components import connected_components, near_components
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
@@ -181,7 +181,7 @@ def _confirm(words: int, percent: int):
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, as ``src`` and ``dst``."""
 
     def beside(rows: DataFrame, column: str) -> DataFrame:
         y = sketches.select(F.col("node").alias("b"), F.col(column).alias("_y"))
@@ -189,7 +189,8 @@ def _links(pairs: DataFrame, sketches: DataFrame, words: int, percent: int, miss
         return rows.join(y, "b").join(x, "a").select("a", "b", "_x", "_y")
 
     likely = beside(pairs, "_signature").mapInArrow(_prune(fewest_matches(percent / 100, miss)), "a long, b long")
-    return staged(beside(likely, "_text").mapInArrow(_confirm(words, percent), "a long, b long"), "near-duplicate-links")
+    linked = staged(beside(likely, "_text").mapInArrow(_confirm(words, percent), "a long, b long"), "near-duplicate-links")
+    return linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def _pairs(pairs: DataFrame) -> DataFrame:
@@ -313,27 +314,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     bands = sketches.select(F.col("_row").alias("node"), "_bands").join(sets, "node", "left_semi")
     placed = bands.select(F.explode("_bands").alias("bucket"), "node", F.lit(BANDS).alias("own"))
     stars = _stars(_shared(placed))
-    nodes = stars.select("node").distinct()
     close = staged(
-        sketches.select(F.col("_row").alias("node"), "_signature", "_text").join(nodes, "node", "left_semi"), "near-duplicate-candidates"
+        sketches.select(F.col("_row").alias("node"), "_signature", "_text").join(stars, "node", "left_semi"), "near-duplicate-candidates"
     )
+    nodes = close.select("node")
 
     def links(pairs: DataFrame) -> DataFrame:
         return _links(_pairs(pairs), close, words, percent, miss)
 
     found, beside = links(_to_hubs(stars)), []
-    labels = _labels(nodes, found)
     for _ in range(CENTRES):
+        labels = staged(near_components(nodes, found), "near-components")
         beside.append(_beside_hubs(_split(stars, labels).select("node", "hub").distinct(), close, words))
         stars = _stars(staged(_rare_shingles(beside[-1], percent), "rare-shingles"))
         found = found.unionByName(links(_to_hubs(stars)))
-        labels = _labels(nodes, found)
+    labels = staged(connected_components(nodes, found), "near-duplicate-components")
     last = _across(_split(stars, labels), ["bucket"])
     for near in beside:
         last = last.unionByName(_small_pairs(near, labels, percent))
     last = links(last)
     if not last.isEmpty():
-        labels = _labels(nodes, found.unionByName(last))
+        joined = labels.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(last)
+        labels = staged(connected_components(nodes, joined), "near-duplicate-components")
 
     merged = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = merged.groupBy("component").agg(F.min("_least").alias("_first"))
@@ -352,12 +354,6 @@ def _by_id():
     return F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
 
 
-def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The component of every node, written once."""
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return staged(connected_components(nodes, edges), "near-duplicate-components")
-
-
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, in the columns of ``docs``."""
     kept = near_duplicates(docs, words, percent).where("first")
