@@ -3,9 +3,9 @@
 Labels: a profile status of exactly 'No Show' is 1, 'Completed' or 'Arrived'
 is 0; other visits are not labelled.  Features use only what is known
 before the appointment: smoothed no-show rates of the visit's department,
-provider, visit type, weekday and hour learned from the training period,
+provider, visit type, weekday and hour on earlier dates of the training period,
 the month, and the patient's outcomes on earlier dates.  The visit's own
-status, completion, closure and count are never used.
+status, completion, closure and count are never used, in training neither.
 
 The patient history is aggregated to one row per patient and day before the
 running window, so the window holds at most one row per calendar day of a
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.operators.relational import bounded_broadcast
+from carestar.sources.sinks import written_once
 
 CUTOFF_DATE_KEY = 20190401
 _SMOOTHING = 20.0
@@ -65,22 +66,35 @@ def _patient_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def _features(rows: DataFrame, train: DataFrame, base_rate: F.Column) -> tuple[DataFrame, list[str]]:
+def _earlier_outcomes(rows: DataFrame, cutoff: int, *by: str) -> DataFrame:
+    """Per day and ``by``, the no-shows and visits of the training period on earlier days.
+
+    ``_day`` is the appointment's date key, or ``cutoff`` for all later ones.  The
+    running window holds at most one row per day.
+    """
+    known = F.col("appointment_date_key") < cutoff
+    daily = rows.groupBy(*by, "_day").agg(
+        F.count_if(known & (F.col("Label") == 1)).alias("_pos"), F.count_if(known).alias("_cnt")
+    )
+    earlier = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    return daily.select(
+        *by, "_day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_pos", "_cnt")]
+    )
+
+
+def _features(rows: DataFrame, cutoff: int) -> tuple[DataFrame, list[str]]:
     names = []
+    rows = rows.withColumn("_day", F.least("appointment_date_key", F.lit(cutoff)))
+    overall = _earlier_outcomes(rows, cutoff).select("_day", ((F.col("_pos") + 1) / (F.col("_cnt") + 2)).alias("_base"))
+    rows = rows.join(bounded_broadcast(overall), "_day")
+    base_rate = F.col("_base")
     for name, expr in _categorical().items():
-        rates = (
-            train.withColumn("_v", expr)
-            .groupBy("_v")
-            .agg(F.sum("Label").alias("_pos"), F.count(F.lit(1)).alias("_cnt"))
-            .select(
-                F.col("_v").alias(f"_{name}_v"),
-                ((F.col("_pos") + base_rate * _SMOOTHING) / (F.col("_cnt") + _SMOOTHING)).alias(f"{name}_rate"),
-            )
-        )
-        rows = rows.withColumn(f"_{name}_k", expr).join(
-            bounded_broadcast(rates), F.col(f"_{name}_k").eqNullSafe(F.col(f"_{name}_v")), "left"
-        )
-        rows = rows.withColumn(f"{name}_rate", F.coalesce(F.col(f"{name}_rate"), base_rate))
+        rows = rows.withColumn("_v", expr)
+        seen = _earlier_outcomes(rows, cutoff, "_v").withColumnsRenamed({"_v": "_seen_v", "_day": "_seen_day"})
+        same = F.col("_v").eqNullSafe(F.col("_seen_v")) & (F.col("_day") == F.col("_seen_day"))
+        rate = (F.col("_pos") + base_rate * _SMOOTHING) / (F.col("_cnt") + _SMOOTHING)
+        rows = rows.join(bounded_broadcast(seen), same).withColumn(f"{name}_rate", rate)
+        rows = rows.drop("_v", "_seen_v", "_seen_day", "_pos", "_cnt")
         names.append(f"{name}_rate")
     rows = rows.withColumn(
         "prior_rate", (F.col("prior_no_shows") + base_rate * 2.0) / (F.col("prior_visits") + 2.0)
@@ -91,6 +105,15 @@ def _features(rows: DataFrame, train: DataFrame, base_rate: F.Column) -> tuple[D
     return rows.fillna(0.0, subset=["month"]), names
 
 
+def visit_features(
+    visits: DataFrame, profiles: DataFrame, date_dim: DataFrame, cutoff: int = CUTOFF_DATE_KEY
+) -> tuple[DataFrame, list[str]]:
+    """Labelled visits with their features, and the features' names."""
+    rows = labelled_visits(visits, profiles, date_dim)
+    history = _patient_history(rows)
+    return _features(rows.join(history, ["patient_durable_key", "appointment_date_key"], "left"), cutoff)
+
+
 def no_show_scores(
     visits: DataFrame, profiles: DataFrame, date_dim: DataFrame, cutoff: int = CUTOFF_DATE_KEY
 ) -> DataFrame:
@@ -98,12 +121,8 @@ def no_show_scores(
 
     Returns ``encounter_key, Label, NoShowProbability``.
     """
-    rows = labelled_visits(visits, profiles, date_dim)
-    history = _patient_history(rows)
-    rows = rows.join(history, ["patient_durable_key", "appointment_date_key"], "left")
-    train_rows = rows.where(F.col("appointment_date_key") < cutoff)
-    base_rate = train_rows.select(F.avg("Label")).scalar()
-    rows, names = _features(rows, train_rows, F.coalesce(base_rate, F.lit(0.0)))
+    rows, names = visit_features(visits, profiles, date_dim, cutoff)
+    rows = written_once(rows.select("encounter_key", "appointment_date_key", "Label", *names), "visit-features")
     train = rows.where(F.col("appointment_date_key") < cutoff)
     score = rows.where(F.col("appointment_date_key") >= cutoff)
     pipeline = Pipeline(
