@@ -39,16 +39,6 @@ def with_calendar(
     return joined.drop(f"_{prefix}_key")
 
 
-def days_between(start: Column, end: Column) -> Column:
-    """Calendar days from ``start`` to ``end`` (dates)."""
-    return F.datediff(end, start)
-
-
 def week_start(date: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(F.next_day(date, "Mon"), 7)
-
-
-def key_to_date(key: Column) -> Column:
-    """A yyyyMMdd key as a date, NULL when it is not a valid date."""
-    return F.try_to_date(key.cast("string"), F.lit("yyyyMMdd"))

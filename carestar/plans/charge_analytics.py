@@ -310,9 +310,11 @@ def hb_pb_category_mix(encounters: DataFrame, transactions: DataFrame, date_dim:
 
 def primary_account_mismatch(visits: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Visits whose recorded hospital account is not among the accounts of their hospital charges."""
+    # Lines without an encounter share one key; each account counts once, and only visits' keys go on to be grouped.
     lines = current_charges(transactions).where(F.col("billing_system_type") == HOSPITAL).select(
         "encounter_key", "billing_account_key"
     )
+    lines = lines.distinct().join(visits.select("encounter_key"), "encounter_key", "left_semi")
     ids = accounts.where(F.col("billing_account_key") > 0).select(
         F.col("billing_account_key").alias("_acct"), "account_epic_id"
     )

@@ -142,7 +142,7 @@ def open_encounter_backlog(visits: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def visits_without_charges(visits: DataFrame, profiles: DataFrame, transactions: DataFrame) -> DataFrame:
     """Completed visits whose encounter has no current charge line at all."""
-    charged = current_charges(transactions).select("encounter_key")
+    charged = current_charges(transactions).select("encounter_key").distinct()
     return completed_visits(visits, profiles).join(charged, "encounter_key", "left_anti").select(
         "encounter_key",
         "appointment_date_key",
