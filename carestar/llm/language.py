@@ -36,15 +36,12 @@ def learn_languages(docs: DataFrame, per_language: int = 300, chars: int = 1500,
     characters from the middle of each, ``dictionary_bytes`` in all.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    by_hash = Window.partitionBy("lang").orderBy("_h", "_piece")
+    by_hash = Window.partitionBy("lang").orderBy("_h")
     piece = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2 - chars / 2).cast("int")), F.lit(chars))
-    sample = (
-        labelled.select("lang", piece.alias("_piece"), F.xxhash64("text").alias("_h"))
-        .withColumn("_n", F.row_number().over(by_hash))
-        .where(F.col("_n") <= per_language)
-        .select("lang", "_piece", "_h")
-        .distinct()
-    )
+    hashed = labelled.select("lang", piece.alias("_piece"), F.xxhash64("text").alias("_h"))
+    # Copies go before texts are numbered; only hashes are shuffled for that, not the pieces.
+    chosen = hashed.select("lang", "_h").distinct().withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= per_language)
+    sample = hashed.join(F.broadcast(chosen.drop("_n")), ["lang", "_h"]).distinct()
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "_h", "_piece").collect():
         if piece_text := _letters(row["_piece"]):

@@ -30,6 +30,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert learn_languages(nothing(spark)) == {}
 
 
+def test_copies_take_no_place_in_the_sample_of_a_language(spark):
+    texts = spark.createDataFrame([("en", "first words"), ("en", "second words"), ("en", "third words")], "lang string, text string")
+    copied = texts.crossJoin(spark.range(301))
+    assert learn_languages(copied) == learn_languages(texts)
+    assert len(learn_languages(copied)["en"].split()) == 6
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     scored = scored_documents(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
