@@ -1,10 +1,10 @@
 """Personal data in texts: fixed formats first, then identifiers known by their company.
 
 Addresses, card numbers and phone numbers in their usual formats are found by
-pattern.  They are the seeds of a second search.  The words and shapes around them
-make lexical patterns; a pattern is as good as the share of its instances that are
-known, an identifier as good as its best pattern, and some rounds of this find
-identifiers that no fixed format describes.
+pattern.  They are the seeds of a second search.  The words around them make lexical
+patterns, whose instances are all tokens that stand between the same words; a pattern
+is as good as the share of its instances that are known, an identifier as good as its
+best pattern, and some rounds of this find identifiers that no fixed format describes.
 """
 
 from __future__ import annotations
@@ -20,8 +20,13 @@ EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A run of letters, digits, ``_`` and ``-`` with six digits or more.
-IDENTIFIER = r"(?<![0-9A-Za-z_-])(?:[A-Za-z_-]*+[0-9]){6}[0-9A-Za-z_-]*+"
+#: Tokens that resemble a fixed format: six digits or more, an ``@``, or numbers joined by dots.
+LIKELY = r"@|^(?:[^0-9]*+[0-9]){6}|[0-9]\.[0-9]++\.[0-9]"
+
+#: Stand-ins, one for each of ``_PLAIN``, that hold a known value together as one marked token of the same length.
+_PLAIN = "0123456789 ()@"
+_MARKS = "".join(chr(0xE000 + n) for n in range(len(_PLAIN)))
+_BETWEEN = rf"[^\p{{L}}\p{{M}}\p{{N}}_@.%+{_MARKS}-]++"
 
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -72,12 +77,53 @@ def _listed(spans: Column, names: tuple[str, ...]) -> Column:
     )
 
 
-def _patterns(text: Column, span: Column) -> Column:
-    """The lexical patterns of a candidate: the word before it and the word after it, each with its shape."""
-    shape = F.regexp_replace(F.regexp_replace(span["value"], "[0-9]++", "9"), "[A-Za-z]++", "a")
-    before = F.regexp_extract(F.substring(text, F.greatest(span["start"] - 31, F.lit(1)), F.least(span["start"], F.lit(32))), r"(\S*\s*)$", 1)
-    after = F.regexp_extract(F.substring(text, span["end"] + 1, F.lit(32)), r"^(\s*\S*)", 1)
-    return F.array(F.concat_ws("\t", F.lower(before), shape, F.lit("")), F.concat_ws("\t", F.lit(""), shape, F.lower(after)))
+def _marked(text: Column, spans: Column) -> Column:
+    """``text`` with the characters of ``spans`` replaced by their stand-ins; positions stay."""
+    clean = F.translate(text, _MARKS, "\uFFFD" * len(_MARKS))
+
+    def add(so_far: Column, span: Column) -> Column:
+        start, end = F.greatest(so_far["at"], span["start"]), F.greatest(so_far["at"], span["end"])
+        own = F.translate(F.substring(clean, start + 1, end - start), _PLAIN, _MARKS)
+        return F.struct(end.alias("at"), F.concat(so_far["out"], F.substring(clean, so_far["at"] + 1, start - so_far["at"]), own).alias("out"))
+
+    done = F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
+    return F.when(F.size(spans) == 0, clean).otherwise(F.concat(done["out"], F.substring(clean, done["at"] + 1, F.length(clean))))
+
+
+def _tokens(rows: DataFrame) -> DataFrame:
+    """``_row, at, word, before, after, context`` of every token; ``at`` counts the tokens of a text from 0."""
+    words = rows.select("_row", F.split("_marked", _BETWEEN, -1).alias("_words"), F.regexp_extract_all("_marked", F.lit(_BETWEEN), 0).alias("_gaps"))
+    start = F.array(F.lit(""))
+    around = F.arrays_zip(
+        F.col("_words").alias("word"),
+        F.concat(start, F.slice("_words", 1, F.size("_words") - 1)).alias("before"),
+        F.concat(start, "_gaps").alias("gap_before"),
+        F.concat("_gaps", start).alias("gap_after"),
+        F.concat(F.slice("_words", 2, F.size("_words")), start).alias("after"),
+    )
+    each = words.select("_row", F.posexplode(around).alias("at", "t")).where("t.word != ''")
+    return each.select(
+        "_row", "at", "t.word", F.lower(F.concat("t.before", "t.gap_before")).alias("before"), F.lower(F.concat("t.gap_after", "t.after")).alias("after")
+    ).withColumn("context", F.xxhash64("before", "after"))
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """The tokens that can be identifiers, with their patterns.
+
+    These are all tokens between two words that also stand around a known value,
+    whatever they look like, and all that resemble a fixed format.  The latter also
+    have patterns of one word and their shape.
+    """
+    marked = F.col("word").rlike(f"[{_MARKS}]")
+    known = _tokens(rows.where(F.size("base") > 0)).where(marked)
+    contexts = staged(known.select("context").distinct(), "known-contexts").withColumn("_shared", F.lit(True))
+    likely = F.col("word").rlike(rf"[{_MARKS}]|{LIKELY}")
+    tokens = _tokens(rows).join(F.broadcast(contexts), "context", "left").where(F.col("_shared") | likely)
+    tokens = tokens.withColumn("value", F.rtrim(F.translate("word", _MARKS, _PLAIN), F.lit(".-"))).where("value != ''")
+    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]++", "9"), "[A-Za-z]++", "a")
+    shaped = F.array("context", F.xxhash64("before", shape, F.lit("<")), F.xxhash64(shape, "after", F.lit(">")))
+    patterns = F.when(likely, shaped).otherwise(F.array("context")).alias("patterns")
+    return staged(tokens.select("_row", "at", "value", marked.alias("known"), patterns), "identifier-candidates")
 
 
 def _discovered(candidates: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
@@ -111,21 +157,32 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8
     text = F.coalesce("text", F.lit(""))
     found = [_checked(matches(text, pattern, kind), check) for kind, (_, pattern, check) in enumerate(FORMATS)]
     others = [c for c in docs.columns if c not in ("text", "base", "extra")]
-    rows = docs.select(*others, text.alias("_text"), F.concat(*found).alias("base"), matches(text, IDENTIFIER, len(FORMATS)).alias("_candidates"))
-
-    def known(span: Column) -> Column:
-        return F.exists("base", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"]))
-
-    described = F.transform(
-        "_candidates", lambda span: F.struct(span.alias("span"), known(span).alias("known"), _patterns(F.col("_text"), span).alias("patterns"))
-    )
+    rows = docs.select(*others, text.alias("_text"), F.concat(*found).alias("base"))
     rows = staged(
-        rows.select(*others, "base", described.alias("_candidates"), F.monotonically_increasing_id().alias("_row")), "personal-data"
+        rows.select(*others, "base", _marked(F.col("_text"), F.col("base")).alias("_marked"), F.monotonically_increasing_id().alias("_row")),
+        "personal-data",
     )
-    candidates = rows.select("_row", F.explode("_candidates").alias("c")).select("_row", "c.span", "c.span.value", "c.known", "c.patterns")
+    candidates = _candidates(rows)
     new = _discovered(candidates, rounds, confidence, support)
-    extra = candidates.where("not known").join(new, "value").groupBy("_row").agg(F.collect_list("span").alias("extra"))
-    return rows.join(extra, "_row", "left").select(*others, "base", F.coalesce("extra", F.array().cast(rows.schema["base"].dataType)).alias("extra"))
+    places = staged(
+        candidates.where("not known").join(new, "value").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("_places")),
+        "identifier-places",
+    )
+    # Only texts with a discovered identifier are split again, to turn token numbers into positions.
+    lengths = F.transform(
+        F.arrays_zip(F.split("_marked", _BETWEEN, -1).alias("word"), F.regexp_extract_all("_marked", F.lit(_BETWEEN), 0).alias("gap")),
+        lambda piece: F.length(piece["word"]) + F.coalesce(F.length(piece["gap"]), F.lit(0)),
+    )
+    placed = rows.join(places, "_row", "left").withColumn("_lengths", F.when(F.col("_places").isNotNull(), lengths))
+
+    def span(place: Column) -> Column:
+        start = F.aggregate(F.slice("_lengths", 1, place["at"]), F.lit(0), lambda so_far, length: so_far + length)
+        return F.struct(
+            start.alias("start"), F.lit(len(FORMATS)).alias("kind"), (start + F.length(place["value"])).alias("end"), place["value"].alias("value")
+        )
+
+    nothing = F.array().cast(rows.schema["base"].dataType)
+    return placed.select(*others, "base", F.coalesce(F.transform("_places", span), nothing).alias("extra"))
 
 
 def documents_with_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

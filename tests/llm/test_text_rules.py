@@ -89,6 +89,18 @@ def test_patterns_find_identifiers_without_a_fixed_format(spark):
     assert [(r.doc_id, r.extra[0].value) for r in found.where("size(extra) > 0").collect()] == [(6, "4000123412340005")]
 
 
+def test_words_around_any_known_value_find_identifiers_with_few_digits(spark):
+    # Addresses and card numbers made up for the test; the last of each is in no fixed format.
+    mails = [f"write to user{n}@mail.example now" for n in range(6)] + ["é write to user7(at) or write to user.seven now"]
+    hosts = [f"seen from 10.20.30.{n + 1}, again" for n in range(6)] + ["seen from host-7, again"]
+    cards = ["4000 1234 1234 0004", "4000 1234 1245 1371", "4000 1234 1256 2748", "4000 1234 1267 4113", "4000 1234 1278 5489"]
+    paid = [f"card {card} paid" for card in cards] + ["card 12345 paid"]
+    docs = spark.createDataFrame([(text,) for text in [*mails, *hosts, *paid, "the host-9 and 54321 stay"]], "text string")
+    found = find_personal_data(docs.withColumn("copy", F.col("text"))).where("size(extra) > 0").collect()
+    assert sorted(s.value for r in found for s in r.extra) == ["12345", "host-7", "user.seven"]
+    assert all(r.copy[s.start : s.end] == s.value for r in found for s in r.extra)
+
+
 def test_url_rules_and_distrust_against_links(spark):
     rows = [
         ("HTTP://A.Example.NET/en/x?q", None, ("a.example.net", "/en/x", "example.net/en/", "allow")),
