@@ -127,7 +127,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
 
 
 def _discovered(candidates: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
-    """Values of ``candidates`` (``value, patterns, known``) that confident patterns find."""
+    """Values of ``candidates`` (``value, patterns, known``) that are known somewhere or that confident patterns find."""
     edges = staged(
         candidates.select("value", "known", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "value")
@@ -142,16 +142,15 @@ def _discovered(candidates: DataFrame, rounds: int, confidence: float, support:
             edges.join(values, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("_best", F.lit(0.0)))).drop("_best"),
             "pattern-scores",
         )
-    return scored.groupBy("value").agg(F.max("seed").alias("_seed"), F.max("score").alias("_score")).where(
-        (F.col("_seed") == 0) & (F.col("_score") >= confidence)
-    ).select("value")
+    best = scored.groupBy("value").agg(F.max("seed").alias("_seed"), F.max("score").alias("_score"))
+    return best.where((F.col("_seed") == 1) | (F.col("_score") >= confidence)).select("value")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5) -> DataFrame:
     """The columns of ``docs`` without ``text``, with ``base`` and ``extra``: arrays of ``start, kind, end, value``.
 
     ``base`` has the fixed formats, which may overlap between kinds; ``extra`` the
-    discovered identifiers, which overlap none of them.  A pattern counts once it
+    discovered identifiers, and known ones where no format fits, which overlap none of them.  A pattern counts once it
     has ``support`` different instances.  A null text has neither.
     """
     text = F.coalesce("text", F.lit(""))

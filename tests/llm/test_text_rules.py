@@ -101,6 +101,13 @@ def test_words_around_any_known_value_find_identifiers_with_few_digits(spark):
     assert all(r.copy[s.start : s.end] == s.value for r in found for s in r.extra)
 
 
+def test_known_values_are_found_where_no_format_fits(spark):
+    # Card numbers made up for the test; side by side they read as one number that is too long.
+    docs = spark.createDataFrame([(0, "paid by 4000123412340004 today"), (1, "é 4000123412340004 4000123412451371")], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end, s.value) for s in r.extra] for r in find_personal_data(docs).collect()}
+    assert found == {0: [], 1: [(2, 18, "4000123412340004")]}
+
+
 def test_url_rules_and_distrust_against_links(spark):
     rows = [
         ("HTTP://A.Example.NET/en/x?q", None, ("a.example.net", "/en/x", "example.net/en/", "allow")),
