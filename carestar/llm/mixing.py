@@ -81,10 +81,11 @@ def mixing_thresholds(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max
         running = cut.drop("_words").join(
             found.withColumn("_sum", F.sum("_words").over(so_far)), F.col("source").eqNullSafe(F.col("_s")), "left"
         )
-        ends = running.where(F.col("_sum").isNull() | (F.col("_sum") > F.col("_budget")))
+        # A source without words has no bucket beyond its budget, but keeps its row.
+        end = F.when(F.col("_sum") > F.col("_budget"), F.struct("_next", "_words", "_sum"))
         cut = staged(
-            ends.groupBy("source", "source_size", "target", "repeats", "_budget")
-            .agg(F.min(F.struct("_next", "_words", "_sum")).alias("_end"))
+            running.groupBy("source", "source_size", "target", "repeats", "_budget")
+            .agg(F.min(end).alias("_end"))
             .select(
                 "source",
                 "source_size",

@@ -143,3 +143,9 @@ def test_sources_come_near_their_targets(spark):
     for r in by_source.values():
         assert r.taken == pytest.approx(r.target, abs=20)
     assert mix(nothing(spark), mixing_thresholds(nothing(spark))).isEmpty()
+
+
+def test_a_source_without_words_is_taken_with_nothing(spark):
+    rows = spark.createDataFrame([(1, "", "empty"), (2, None, "empty"), (3, "some words", "full")], "doc_id long, text string, source string")
+    found = mix(rows, mixing_thresholds(rows)).where("source = 'empty'").select("source_size", "target", "copies").collect()
+    assert [tuple(r) for r in found] == [(0, 0.0, 0)] * 2
