@@ -345,7 +345,12 @@ def transaction_latest_version(spark: SparkSession, base: str) -> DataFrame:
     store = tx.CurrentTransactionStore(
         spark, new_run_folder(spark, "current_transactions"), table_schema("billing_transaction_fact")
     )
-    return store.upsert(w.billing_transaction_fact)
+    lines = w.billing_transaction_fact
+    extracted = F.unix_micros(F.col("extracted_at").cast("timestamp"))
+    middle = lines.select(F.percentile_approx(extracted, 0.5)).first()[0]
+    later = F.coalesce(extracted > F.lit(middle).cast("bigint"), F.lit(False))
+    store.upsert(lines.where(~later))
+    return store.upsert(lines.where(later))
 
 
 def transaction_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:

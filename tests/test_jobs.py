@@ -123,3 +123,9 @@ def test_components_keep_large_keys(spark):
     key = 2**53 + 1
     nodes, edges = spark.createDataFrame([(key,), (key + 2,)], "node long"), spark.createDataFrame([(key, key + 2)], "src long, dst long")
     assert {tuple(r) for r in connected_components(nodes, edges).collect()} == {(key, key), (key + 2, key)}
+
+
+def test_later_extracts_replace_stored_versions(spark, data_root):
+    found = Q.transaction_latest_version(spark, str(data_root / "sf0.001"))
+    assert all("v=000002" in path for path in found.inputFiles())
+    assert same_bag(found, current_transactions(load_warehouse(spark, str(data_root / "sf0.001")).billing_transaction_fact))
