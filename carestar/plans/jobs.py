@@ -11,8 +11,9 @@ unit reads them instead of re-deduplicating the transaction table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.params import ReportParams
 from carestar.plans.charges import scoped_charge_detail
@@ -20,6 +21,7 @@ from carestar.plans.dimensions import resolve_window
 from carestar.plans.report import encounter_charge_report_by_month, month_labels
 from carestar.plans.scope import TAGS, single_scope
 from carestar.plans.transactions import current_charges
+from carestar.sources.schemas import REPORT_DDL, schema_of
 from carestar.sources.sinks import Ledger, committed, path_exists, write_partitions
 from carestar.sources.warehouse import Warehouse
 
@@ -68,7 +70,12 @@ def backfill_report(
         write_partitions(rows, out_path, "ReportMonth", tuple(m for m in batch if m in rerun))
         for month in batch:
             ledger.mark(month)
-    return spark.read.parquet(out_path)
+    return _written(spark, out_path, schema_of(f"{REPORT_DDL}, ReportMonth string"))
+
+
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; no rows where nothing has been written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def incremental_charge_detail(
@@ -101,4 +108,6 @@ def incremental_charge_detail(
         write_partitions(detail.drop(*TAGS), out_path, "ServiceDateKey", (day,) if day in rerun else ())
         ledger.mark(str(day))
         ran += 1
-    return spark.read.parquet(out_path) if path_exists(spark, out_path) else None
+    everything = scoped_charge_detail(lines, w.encounter_fact, w.department_dim, single_scope(lo, hi, params.service_area))
+    schema = everything.drop(*TAGS).schema
+    return _written(spark, out_path, schema).select(schema.names)

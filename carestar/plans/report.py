@@ -43,7 +43,7 @@ from carestar.plans.dimensions import (
 )
 from carestar.plans.encounters import closure_columns, scoped_eligible_visits, scoped_non_visit_encounters
 from carestar.plans.scope import AREA_TAG, TAGS, WINDOW_TAG, DateWindow, Scope, single_scope
-from carestar.plans.transactions import current_charges
+from carestar.plans.transactions import current_charges_between
 from carestar.sources.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from carestar.sources.sinks import written_once
 from carestar.sources.warehouse import Warehouse
@@ -71,7 +71,7 @@ class ReportInputs:
 def report_inputs(w: Warehouse, scope: Scope, charge_lines: DataFrame | None = None) -> ReportInputs:
     """Build the shared inputs; ``charge_lines`` may be pre-staged current charge lines."""
     if charge_lines is None:
-        charge_lines = current_charges(w.billing_transaction_fact)
+        charge_lines = current_charges_between(w.billing_transaction_fact, *scope.bounds())
     # The charge detail feeds the summary twice (sums and ranked accounts) and
     # through it all four branches, each pruning different columns, so the
     # transaction scan and its deduplication shuffle would run once per

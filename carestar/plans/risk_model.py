@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +118,8 @@ def no_show_scores(
 ) -> DataFrame:
     """Train on labelled visits before ``cutoff`` and score those from ``cutoff`` on.
 
-    Returns ``encounter_key, Label, NoShowProbability``.
+    Returns ``encounter_key, Label, NoShowProbability``; no rows if there is nothing
+    to score.  Where all earlier visits had one outcome, every visit gets their smoothed rate.
     """
     rows, names = visit_features(visits, profiles, date_dim, cutoff)
     rows = written_once(rows.select("encounter_key", "appointment_date_key", "Label", *names), "visit-features")
@@ -132,10 +132,13 @@ def no_show_scores(
             LogisticRegression(featuresCol="features", labelCol="Label", regParam=0.01, maxIter=50),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(score)
-    return scored.select(
-        "encounter_key",
-        F.col("Label").cast("int").alias("Label"),
-        vector_to_array("probability")[1].cast("double").alias("NoShowProbability"),
-    )
+    known = train.agg(F.count("*").alias("n"), F.count_if(F.col("Label") == 1).alias("missed")).first()
+    if 0 < known["missed"] < known["n"]:
+        _, scaler, regression = pipeline.fit(train).stages
+        # As a column expression the model needs nothing on the executors but its numbers.
+        factors = [c / s if s else 0.0 for c, s in zip(regression.coefficients.toArray().tolist(), scaler.std.toArray().tolist())]
+        margin = sum((F.col(name) * factor for name, factor in zip(names, factors)), F.lit(float(regression.intercept)))
+        probability = 1 / (1 + F.exp(-margin))
+    else:  # one outcome or none teaches no more than a rate
+        probability = F.lit((known["missed"] + 1) / (known["n"] + 2))
+    return score.select("encounter_key", F.col("Label").cast("int").alias("Label"), probability.cast("double").alias("NoShowProbability"))

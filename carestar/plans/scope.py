@@ -46,6 +46,11 @@ class Scope:
         area = F.col("service_area_epic_id")
         return departments.where(area.isNotNull()).select(F.array_sort(F.collect_set(area))).scalar()
 
+    def bounds(self) -> tuple[int | None, int | None]:
+        """The first and last date key of all windows; NULL for both if none has dates."""
+        usable = [w for w in self.windows if w.lo is not None and w.hi is not None]
+        return (min(w.lo for w in usable), max(w.hi for w in usable)) if usable else (None, None)
+
     def restrict(self, df: DataFrame, key_col: str) -> DataFrame:
         """Keep rows whose date key lies in some window, tagged with each such window.
 

@@ -35,6 +35,18 @@ def current_charges(transactions: DataFrame) -> DataFrame:
     return current_transactions(transactions).where(F.col("transaction_type") == CHARGE)
 
 
+def current_charges_between(transactions: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    """Current charge lines with a service date key from ``lo`` to ``hi``.
+
+    Only transactions with some version in the span can have their current one there.  Their
+    keys are found first, so a window of a month never ranks the extracts of all years;
+    where the keys are few, Spark broadcasts them and the rest of the table is not shuffled.
+    """
+    inside = F.col("service_date_key").between(F.lit(lo), F.lit(hi))
+    keys = transactions.where(inside).select("billing_transaction_key")
+    return current_charges(transactions.join(keys, "billing_transaction_key", "left_semi")).where(inside)
+
+
 def transaction_exact_duplicates(transactions: DataFrame) -> DataFrame:
     """Transaction keys stored more than once, split into exact copies and changed versions.
 

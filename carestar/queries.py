@@ -7,6 +7,8 @@ service area '10'); the underlying plan functions take other parameters.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +21,27 @@ from carestar.plans import graph as gr
 from carestar.plans import jobs as jb
 from carestar.plans import loading as ld
 from carestar.plans import quality as qa
+from carestar.plans import receivables as rec
 from carestar.plans import report as rep
+from carestar.plans import report_releases as rel
 from carestar.plans import risk_model as rm
 from carestar.plans import transactions as tx
 from carestar.plans import visit_analytics as va
 from carestar.plans.scope import TAGS
-from carestar.plans.transactions import current_charges
+from carestar.plans.transactions import current_charges_between
 from carestar.sources.schemas import REPORT_COLUMNS, table_schema
-from carestar.sources.sinks import new_run_folder, written_once
-from carestar.sources.warehouse import load_warehouse
+from carestar.sources.sinks import finished, new_run_folder
+from carestar.sources.warehouse import load_warehouse, read_table
 
 DEFAULTS = ReportParams()
+PSEUDONYM_SECRET = "carestar.pseudonym.secret"
 
 
 def _scoped_detail(spark: SparkSession, base: str):
     w = load_warehouse(spark, base)
     scope = rep.window_scope(w, DEFAULTS)
     return w, scope, ch.scoped_charge_detail(
-        current_charges(w.billing_transaction_fact), w.encounter_fact, w.department_dim, scope
+        current_charges_between(w.billing_transaction_fact, *scope.bounds()), w.encounter_fact, w.department_dim, scope
     )
 
 
@@ -103,34 +108,58 @@ def visit_closure_measures(spark: SparkSession, base: str) -> DataFrame:
     return enc.visit_closure_measures(eligible, dim.appointment_statuses(w.appointment_profile_dim))
 
 
+def _report_branch(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return finished(spark, name, lambda: rep.report_branch(load_warehouse(spark, base), name, DEFAULTS))
+
+
 def visit_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return rep.report_branch(load_warehouse(spark, base), "visit_appointments", DEFAULTS)
+    return _report_branch(spark, base, "visit_appointments")
 
 
 def visit_charges(spark: SparkSession, base: str) -> DataFrame:
-    return rep.report_branch(load_warehouse(spark, base), "visit_charges", DEFAULTS)
+    return _report_branch(spark, base, "visit_charges")
 
 
 def non_visit_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return rep.report_branch(load_warehouse(spark, base), "non_visit_appointments", DEFAULTS)
+    return _report_branch(spark, base, "non_visit_appointments")
 
 
 def non_visit_charges(spark: SparkSession, base: str) -> DataFrame:
-    return rep.report_branch(load_warehouse(spark, base), "non_visit_charges", DEFAULTS)
+    return _report_branch(spark, base, "non_visit_charges")
 
 
 def encounter_charge_report(spark: SparkSession, base: str) -> DataFrame:
-    """The report as a table, written to a fresh shared folder."""
-    return written_once(rep.encounter_charge_report(load_warehouse(spark, base), DEFAULTS), "encounter-charge-report")
+    """The report as a table in a fresh shared folder; nothing else of the run remains."""
+    return finished(spark, "encounter-charge-report", lambda: rep.encounter_charge_report(load_warehouse(spark, base), DEFAULTS))
 
 
 def encounter_charge_report_all_areas(spark: SparkSession, base: str) -> DataFrame:
-    return rep.encounter_charge_report_all_areas(load_warehouse(spark, base), DEFAULTS)
+    return finished(spark, "report-all-areas", lambda: rep.encounter_charge_report_all_areas(load_warehouse(spark, base), DEFAULTS))
 
 
 def report_row_cap(spark: SparkSession, base: str) -> DataFrame:
     params = ReportParams(row_cap=10_000)
-    return rep.encounter_charge_report(load_warehouse(spark, base), params)
+    return finished(spark, "report-row-cap", lambda: rep.encounter_charge_report(load_warehouse(spark, base), params))
+
+
+def encounter_charge_report_restatement(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return finished(spark, "report-restatement", lambda: rel.encounter_charge_report_restatement(w, DEFAULTS))
+
+
+def encounter_charge_report_deidentified(spark: SparkSession, base: str) -> DataFrame:
+    """The report under pseudonyms; their secret is the session's ``carestar.pseudonym.secret``.
+
+    A session without one gets a random secret, which lasts as long as the session.
+    """
+    secret = spark.conf.get(PSEUDONYM_SECRET, None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set(PSEUDONYM_SECRET, secret)
+    w = load_warehouse(spark, base)
+    return finished(
+        spark, "report-deidentified", lambda: rel.deidentified(rep.encounter_charge_report(w, DEFAULTS), w.date_dim, secret)
+    )
 
 
 # Transactions and data quality.
@@ -254,6 +283,23 @@ def primary_account_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return ca.primary_account_mismatch(w.visit_fact, w.billing_transaction_fact, w.billing_account_fact)
 
 
+# Receivables.
+
+def accounts_receivable_aging(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return rec.accounts_receivable_aging(w.billing_transaction_fact, w.billing_account_fact)
+
+
+def charge_reversal_matching(spark: SparkSession, base: str) -> DataFrame:
+    reversals = read_table(spark, base, "billing_reversal_fact")
+    return rec.charge_reversal_matching(reversals, load_warehouse(spark, base).billing_transaction_fact)
+
+
+def unposted_charge_estimate(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return rec.unposted_charge_estimate(w.billing_transaction_fact, w.date_dim)
+
+
 # Visit analytics.
 
 def encounter_closure_lag(spark: SparkSession, base: str) -> DataFrame:
@@ -367,11 +413,7 @@ def source_load_validation(spark: SparkSession, base: str) -> DataFrame:
 def incremental_charge_detail_restart(spark: SparkSession, base: str) -> DataFrame:
     w = load_warehouse(spark, base)
     run = new_run_folder(spark, "charge_detail_by_day")
-    out = jb.incremental_charge_detail(w, f"{run}/detail", f"{run}/work", DEFAULTS)
-    fields = charge_detail(spark, base).schema.fields
-    if out is None:
-        return charge_detail(spark, base).limit(0)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+    return jb.incremental_charge_detail(w, f"{run}/detail", f"{run}/work", DEFAULTS)
 
 
 def encounter_charge_report_backfill(spark: SparkSession, base: str) -> DataFrame:

@@ -59,9 +59,11 @@ TABLE_DDL: dict[str, str] = {
         "billing_procedure_quantity bigint, posted_at timestamp_ntz, extracted_at timestamp_ntz, "
         "line_comment string"
     ),
+    "billing_reversal_fact": "reversal_transaction_key bigint, original_transaction_key bigint",
 }
 
-TABLES: tuple[str, ...] = tuple(TABLE_DDL)
+#: The tables of the report; links between transactions are read on their own.
+TABLES: tuple[str, ...] = tuple(name for name in TABLE_DDL if name != "billing_reversal_fact")
 
 
 _SIMPLE_TYPES = {

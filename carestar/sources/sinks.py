@@ -9,6 +9,9 @@ and record finished units in a ledger only after the unit's write committed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +36,48 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+#: Where the current run keeps its intermediate tables, if it removes them at its end.
+_work: ContextVar[str | None] = ContextVar("work", default=None)
+
+
 def written_once(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back, for plans that read it several times.
 
-    Every call writes anew, so later changes of the source are seen.  A session
+    Every call writes anew, so later changes of the source are seen.  Inside
+    :func:`removed_after` the folder lasts as long as that run.  A session
     without a shared folder gets ``df`` itself, which each reader computes again.
     """
     try:
-        path = new_run_folder(df.sparkSession, job)
+        path = f"{_work.get()}/{job}-{uuid.uuid4().hex[:12]}" if _work.get() else new_run_folder(df.sparkSession, job)
     except NoSharedFolder:
         return df
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def removed_after(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh work folder for the intermediate tables of one run, removed at the end of the block."""
+    path = new_run_folder(spark, f"{job}-work")
+    outer = _work.set(path)
+    try:
+        yield path
+    finally:
+        _work.reset(outer)
+        fs, made = _fs(spark, path)
+        fs.delete(made, True)
+
+
+def finished(spark: SparkSession, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` describes, written to a fresh shared folder; its intermediate tables are gone by then."""
+    path = new_run_folder(spark, job)
+    with removed_after(spark, job):
+        result = build()
+        result.write.parquet(path)
+        schema = result.schema
+    return spark.read.schema(schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

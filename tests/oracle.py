@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from carestar.sources.schemas import TABLES
+from carestar.sources.schemas import TABLE_DDL
 
 
 def data_dir(sf: str) -> str:
@@ -20,7 +20,7 @@ def data_dir(sf: str) -> str:
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLE_DDL:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     return con
 

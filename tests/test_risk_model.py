@@ -1,6 +1,7 @@
+from builders import base_tables, build
 from pyspark.sql import functions as F
 
-from carestar.plans.risk_model import CUTOFF_DATE_KEY, visit_features
+from carestar.plans.risk_model import CUTOFF_DATE_KEY, no_show_scores, visit_features
 from carestar.sources.warehouse import load_warehouse
 
 
@@ -21,3 +22,12 @@ def test_a_training_visit_never_sees_its_own_outcome(spark, data_root):
     (before, features), (after, unchanged) = own(w.visit_fact), own(w.visit_fact.withColumn("appointment_profile_key", kept))
     assert (before, after) == (1, 0)
     assert features == unchanged
+
+
+def test_nothing_to_score_or_to_learn_from(spark):
+    tables = base_tables()
+    w = build(spark, tables)
+    nothing = no_show_scores(w.visit_fact.limit(0), w.appointment_profile_dim, w.date_dim)
+    assert nothing.columns == ["encounter_key", "Label", "NoShowProbability"] and nothing.isEmpty()
+    first = no_show_scores(w.visit_fact, w.appointment_profile_dim, w.date_dim, cutoff=20190101)
+    assert [r["NoShowProbability"] for r in first.collect()] == [0.5]
