@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import read_table, staged
+from carestar.llm.frames import read_table, set_aside, staged, tidy
 from carestar.llm.hashing import ALPHANUMERIC, FOLDED, Running, text_slices, word_bounds
 
 
@@ -169,7 +169,7 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, window: int = 10, bl
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         automaton = SuffixAutomaton([(r["item_id"], _word_hashes(r["text"])) for r in rows], window)
         shared = spark.sparkContext.broadcast(automaton)
-        found = found.mapInArrow(_reader(shared), found.schema)
+        found = found.mapInArrow(tidy(_reader(shared)), found.schema)
         if block < blocks - 1:
             found = staged(found, "benchmark-words")
     return _without_hits(found)
@@ -239,7 +239,7 @@ def _without_hits(found: DataFrame) -> DataFrame:
                 [*(c for _, c in kept), pa.array(counts), clean], names=[*(n for n, _ in kept), "n_hit", "clean_text"]
             )
 
-    return found.mapInArrow(run, schema)
+    return found.mapInArrow(tidy(run), schema)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
@@ -248,11 +248,12 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     Stretches of hit words are cut out of the text.  A document goes as a whole
     if more than ``max_coverage`` of its words are hit.
     """
-    found = find_benchmark_words(docs, items, window)
+    own, restored = set_aside(docs, "text", "n_chars")
+    found = find_benchmark_words(own, items, window)
     changed = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("n_hit") > 0, F.length("clean_text").cast("long")).otherwise(F.col("n_chars"))
-    return found.where(F.col("n_hit") <= max_coverage * F.col("n_words")).withColumns(changed).select(docs.columns)
+    return restored(found.where(F.col("n_hit") <= max_coverage * F.col("n_words")).withColumns(changed))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

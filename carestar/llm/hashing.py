@@ -50,7 +50,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a batch of texts into runs of about ``max_bytes``: (first row, bytes, text offsets).
 
     Null texts are empty.  A longer text is a run of its own.

@@ -9,18 +9,18 @@ own language and drown out the dictionary.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import id_remainder, read_table
+from carestar.llm.frames import id_remainder, read_table, tidy
 
 UNDETERMINED = "und"
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def _letters(text: str | None) -> str:
@@ -28,25 +28,23 @@ def _letters(text: str | None) -> str:
     return _NO_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
-def learn_languages(docs: DataFrame, per_language: int = 300, chars: int = 1500, dictionary_bytes: int = 1 << 17) -> dict[str, bytes]:
+def learn_languages(docs: DataFrame, per_language: int = 60) -> dict[str, bytes]:
     """Sample text for each value of ``lang``, ready for :func:`identify`.
 
     ``docs`` has ``text`` and ``lang``; rows without either teach nothing.  The
-    sample is bounded: ``per_language`` distinct texts in hash order, ``chars``
-    characters from the middle of each, ``dictionary_bytes`` in all.
+    sample is bounded: ``per_language`` distinct texts in hash order, each of them whole.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     by_hash = Window.partitionBy("lang").orderBy("_h")
-    piece = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2 - chars / 2).cast("int")), F.lit(chars))
-    hashed = labelled.select("lang", piece.alias("_piece"), F.xxhash64("text").alias("_h"))
-    # Copies go before texts are numbered; only hashes are shuffled for that, not the pieces.
+    hashed = labelled.select("lang", "text", F.xxhash64("text").alias("_h"))
+    # Copies go before texts are numbered; only hashes are shuffled for that, not the texts.
     chosen = hashed.select("lang", "_h").distinct().withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= per_language)
     sample = hashed.join(F.broadcast(chosen.drop("_n")), ["lang", "_h"]).distinct()
     texts: dict[str, list[str]] = {}
-    for row in sample.orderBy("lang", "_h", "_piece").collect():
-        if piece_text := _letters(row["_piece"]):
-            texts.setdefault(row["lang"], []).append(piece_text)
-    return {lang: " ".join(parts).encode()[-dictionary_bytes:] for lang, parts in texts.items()}
+    for row in sample.orderBy("lang", "_h", "text").collect():
+        if letters := _letters(row["text"]):
+            texts.setdefault(row["lang"], []).append(letters)
+    return {lang: " ".join(parts).encode() for lang, parts in texts.items()}
 
 
 class _Compressors:
@@ -110,7 +108,7 @@ def identify(
                 names=[*batch.schema.names, "lang_pred", "score", "lang_rejected"],
             )
 
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(tidy(run), schema)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

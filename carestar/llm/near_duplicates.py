@@ -26,8 +26,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import read_table, staged
+from carestar.llm.frames import read_table, set_aside, staged, tidy
 from carestar.llm.hashing import FOLDED, NON_SPACE, Running, mix, text_slices, word_bounds
+from carestar.llm.words import text_pieces
 from carestar.operators.components import connected_components, near_components
 
 BANDS, ROWS = 32, 4
@@ -103,7 +104,7 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
+        for batch in (b.slice(row, len(piece)) for b in batches for row, piece in text_pieces(b.column("text"))):
             texts, sizes, sets, signatures, bands = [], [], [], [], []
             for text, shingles in zip(batch.column("text"), shingle_sets(batch.column("text"), words)):
                 text = text.as_py()
@@ -129,7 +130,7 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                 names=schema.names,
             )
 
-    sketched = docs.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id())
+    sketched = docs.mapInArrow(tidy(run), schema).withColumn("_row", F.monotonically_increasing_id())
     return staged(sketched, "shingle-sketches")
 
 
@@ -188,8 +189,8 @@ def _links(pairs: DataFrame, sketches: DataFrame, words: int, percent: int, miss
         x = sketches.select(F.col("node").alias("a"), F.col(column).alias("_x"))
         return rows.join(y, "b").join(x, "a").select("a", "b", "_x", "_y")
 
-    likely = beside(pairs, "_signature").mapInArrow(_prune(fewest_matches(percent / 100, miss)), "a long, b long")
-    linked = staged(beside(likely, "_text").mapInArrow(_confirm(words, percent), "a long, b long"), "near-duplicate-links")
+    likely = beside(pairs, "_signature").mapInArrow(tidy(_prune(fewest_matches(percent / 100, miss))), "a long, b long")
+    linked = staged(beside(likely, "_text").mapInArrow(tidy(_confirm(words, percent)), "a long, b long"), "near-duplicate-links")
     return linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
@@ -272,7 +273,7 @@ def _beside_hubs(apart: DataFrame, sketches: DataFrame, words: int) -> DataFrame
 
     schema = "node long, hub long, size long, shared long, outside array<bigint>"
     both = apart.join(texts, "node").join(hubs, "hub").select("node", "_text", "hub", "_hub_text")
-    return staged(both.mapInArrow(run, schema), "beside-hubs")
+    return staged(both.mapInArrow(tidy(run), schema), "beside-hubs")
 
 
 def _across(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -356,8 +357,9 @@ def _by_id():
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, in the columns of ``docs``."""
-    kept = near_duplicates(docs, words, percent).where("first")
-    schema = docs.schema
+    own, restored = set_aside(docs, "doc_id", "text")
+    kept = near_duplicates(own, words, percent).where("first")
+    schema = own.schema
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -367,7 +369,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                 [texts if name == "text" else batch.column(name) for name in schema.names], names=schema.names
             )
 
-    return kept.mapInArrow(unpacked, schema)
+    return restored(kept.mapInArrow(tidy(unpacked), schema))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

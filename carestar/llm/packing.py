@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import read_table
+from carestar.llm.frames import read_table, tidy
 from carestar.llm.hashing import EXACT, NON_SPACE, Running, text_slices
 
 #: Split pattern of the byte-level vocabularies that come as rank files.
@@ -192,7 +192,7 @@ def pack_documents(
         if buffer:
             yield packed(buffer)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _SCHEMA)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(run), _SCHEMA)
     return rows.select(F.monotonically_increasing_id().alias("sequence"), "*")
 
 

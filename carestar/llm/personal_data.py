@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.frames import read_table, staged
+from carestar.operators.relational import bounded_broadcast
 
 # Quantifiers are possessive and runs are entered at their start only, so that no text takes quadratic time.
 _LOCAL = "A-Za-z0-9._%+-"
@@ -28,7 +29,7 @@ _PLAIN = "0123456789 ()@"
 _MARKS = "".join(chr(0xE000 + n) for n in range(len(_PLAIN)))
 _BETWEEN = rf"[^\p{{L}}\p{{M}}\p{{N}}_@.%+{_MARKS}-]++"
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def _digits(value: Column) -> Column:
@@ -107,18 +108,31 @@ def _tokens(rows: DataFrame) -> DataFrame:
     ).withColumn("context", F.xxhash64("before", "after"))
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
+def _contexts(rows: DataFrame, least_known: float) -> DataFrame:
+    """Word pairs that stand around known values, and around little else.
+
+    Most pairs around a known value are common words, with countless other tokens
+    between them.  Such a pair can never become a confident pattern, so it goes
+    before its tokens are written anywhere; what is left grows with the known values.
+    """
+    marked = F.col("word").rlike(f"[{_MARKS}]")
+    known = _tokens(rows.where(F.size("base") > 0)).where(marked).groupBy("context").agg(F.count("*").alias("_known"))
+    known = staged(known, "known-contexts")
+    every = _tokens(rows).select("context").join(bounded_broadcast(known), "context").groupBy("context").agg(F.count("*").alias("_all"), F.max("_known").alias("_known"))
+    return staged(every.where(F.col("_known") >= least_known * F.col("_all")).select("context"), "identifier-contexts")
+
+
+def _candidates(rows: DataFrame, least_known: float) -> DataFrame:
     """The tokens that can be identifiers, with their patterns.
 
-    These are all tokens between two words that also stand around a known value,
+    These are all tokens between two words that mostly stand around known values (see :func:`_contexts`),
     whatever they look like, and all that resemble a fixed format.  The latter also
     have patterns of one word and their shape.
     """
     marked = F.col("word").rlike(f"[{_MARKS}]")
-    known = _tokens(rows.where(F.size("base") > 0)).where(marked)
-    contexts = staged(known.select("context").distinct(), "known-contexts").withColumn("_shared", F.lit(True))
     likely = F.col("word").rlike(rf"[{_MARKS}]|{LIKELY}")
-    tokens = _tokens(rows).join(F.broadcast(contexts), "context", "left").where(F.col("_shared") | likely)
+    contexts = _contexts(rows, least_known).withColumn("_shared", F.lit(True))
+    tokens = _tokens(rows).join(bounded_broadcast(contexts), "context", "left").where(F.col("_shared") | likely)
     tokens = tokens.withColumn("value", F.rtrim(F.translate("word", _MARKS, _PLAIN), F.lit(".-"))).where("value != ''")
     shape = F.regexp_replace(F.regexp_replace("value", "[0-9]++", "9"), "[A-Za-z]++", "a")
     shaped = F.array("context", F.xxhash64("before", shape, F.lit("<")), F.xxhash64(shape, "after", F.lit(">")))
@@ -146,12 +160,15 @@ def _discovered(candidates: DataFrame, rounds: int, confidence: float, support:
     return best.where((F.col("_seed") == 1) | (F.col("_score") >= confidence)).select("value")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5, least_known: float = 0.2
+) -> DataFrame:
     """The columns of ``docs`` without ``text``, with ``base`` and ``extra``: arrays of ``start, kind, end, value``.
 
     ``base`` has the fixed formats, which may overlap between kinds; ``extra`` the
     discovered identifiers, and known ones where no format fits, which overlap none of them.  A pattern counts once it
-    has ``support`` different instances.  A null text has neither.
+    has ``support`` different instances, and two words around known values make one if
+    ``least_known`` of what they surround is known at first.  A null text has neither.
     """
     text = F.coalesce("text", F.lit(""))
     found = [_checked(matches(text, pattern, kind), check) for kind, (_, pattern, check) in enumerate(FORMATS)]
@@ -161,7 +178,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8
         rows.select(*others, "base", _marked(F.col("_text"), F.col("base")).alias("_marked"), F.monotonically_increasing_id().alias("_row")),
         "personal-data",
     )
-    candidates = _candidates(rows)
+    candidates = _candidates(rows, least_known)
     new = _discovered(candidates, rounds, confidence, support)
     places = staged(
         candidates.where("not known").join(new, "value").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("_places")),

@@ -1,5 +1,6 @@
 """Language, quality, personal data, URL and mixing operators."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from carestar.llm.frames import id_remainder
 from carestar.llm.language import identify, learn_languages
 from carestar.llm.mixing import mix, mixing_thresholds
-from carestar.llm.personal_data import FORMATS, find_personal_data
+from carestar.llm.personal_data import FORMATS, documents_with_personal_data, find_personal_data
 from carestar.llm.quality import scored_documents
 from carestar.llm.rules import order_rules, passes, standard_rules, with_text_counts
 from carestar.llm.urls import judge_urls
@@ -25,8 +26,8 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 def test_texts_without_letters_have_no_language(spark):
     learned = {"en": b"the words of this language", "de": b"die worte dieser sprache"}
-    odd = spark.createDataFrame([(None,), ("",), ("12 + 3",), ("the words of this",)], "text string")
-    assert [(r.lang_pred, r.lang_rejected) for r in identify(odd, learned).collect()] == [("und", True)] * 3 + [("en", False)]
+    odd = spark.createDataFrame([(None,), ("",), ("12 + 3",), ("½ ²",), ("the words of this",)], "text string")
+    assert [(r.lang_pred, r.lang_rejected) for r in identify(odd, learned).collect()] == [("und", True)] * 4 + [("en", False)]
     assert learn_languages(nothing(spark)) == {}
 
 
@@ -69,18 +70,49 @@ def test_the_order_of_rules_does_not_change_the_verdict(spark):
 
 def test_fixed_formats_of_personal_data(spark):
     # All of these are made up for the test.
-    texts = ["a@b.c_d@e.f x.y@z", "1.2.3.4.5.6.7.8 001.02.3.256 9.9.9", "call +1 (017) 555-7713 or +12", "é 4845 1681 1440 7329, 4845168114407320", None]
+    texts = ["a@b.c_d@e.f x.y@z", "1.2.3.4.5.6.7.8 001.02.3.256 9.9.9 10.0.0.1 1.2.3.0999", "call +1 (017) 555-7713 or +12", "é 4845 1681 1440 7329, 4845168114407320", None]
     docs = spark.createDataFrame([(n, t, "clash") for n, t in enumerate(texts)], "doc_id long, text string, base string")
     found = {r.doc_id: [(FORMATS[s.kind][0], s.value) for s in r.base] for r in find_personal_data(docs).collect()}
     assert found == {
         0: [("email", "a@b.c"), ("email", "_d@e.f")],
-        1: [("ip", "1.2.3.4"), ("ip", "5.6.7.8")],
+        1: [("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("ip", "10.0.0.1")],
         2: [("phone", "+1 (017) 555-7713")],
         3: [("card", "4845 1681 1440 7329")],
         4: [],
     }
 
 
+def _luhn(digits):
+    doubled = [int(d) * (2 if n % 2 else 1) for n, d in enumerate(reversed(digits))]
+    return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+
+def _formats(text):
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and _luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    }
+    spans = [
+        (m.start(), n, kind, m.end()) for n, (kind, (pattern, fits)) in enumerate(kinds.items()) for m in re.finditer(pattern, text or "") if fits(m[0])
+    ]
+    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+    return (*[sum(s[2] == kind for s in spans) for kind in kinds], hashlib.sha256(listed.encode()).hexdigest())
+
+
+def test_counts_of_personal_data_equal_plain_patterns(spark, data_root):
+    folder = str(data_root / "odd")
+    expected = [(doc.doc_id, *_formats(doc.text)) for doc in spark.read.parquet(f"{folder}/documents.parquet").collect()]
+    found = documents_with_personal_data(spark, folder).select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_no_documents_have_no_personal_data(spark):
+    assert find_personal_data(nothing(spark)).isEmpty()
+
+
 def test_patterns_find_identifiers_without_a_fixed_format(spark):
     # Card numbers made up for the test; the last one fails its check digit.
     cards = ["4000123412340004", "4000123412451371", "4000123412562748", "4000123412674113", "4000123412785489", "4000123412896856"]
