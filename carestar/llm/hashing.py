@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from carestar.llm.words import text_pieces
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -55,19 +57,12 @@ def text_slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int
 
     Null texts are empty.  A longer text is a run of its own.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if not len(texts):
-        return
-    buffers = texts.buffers()
-    offsets = np.frombuffer(buffers[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.empty(0, np.uint8)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
-        yield at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
-        at = end
+    for row, piece in text_pieces(texts, max_bytes):
+        piece = piece.cast(pa.large_string()).fill_null("")
+        buffers = piece.buffers()
+        offsets = np.frombuffer(buffers[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
+        data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.empty(0, np.uint8)
+        yield row, data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 class Running:

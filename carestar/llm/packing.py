@@ -38,7 +38,7 @@ class Tokens:
     the tokens of the uncut text.
     """
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 100_000):
         self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.remembered = remembered
         self._forget()
@@ -140,7 +140,7 @@ _SCHEMA = (
 
 
 def pack_documents(
-    docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, end_id: int | None = None, buffer_tokens: int = 1 << 21
+    docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, end_id: int | None = None, buffer_tokens: int = 1 << 20
 ) -> DataFrame:
     """Pack the ``text`` of every row of ``docs`` (with ``doc_id``) into sequences of ``length`` tokens.
 
