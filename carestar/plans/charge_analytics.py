@@ -331,3 +331,30 @@ def primary_account_mismatch(visits: DataFrame, transactions: DataFrame, account
         F.when(F.size("_ids") > 0, F.array_join("_ids", ", ")).alias("ChargeAccountIds"),
         F.coalesce(F.array_contains("_ids", hospital_id), F.lit(False)).alias("Matches"),
     )
+
+
+#: What two charge lines for one service have in common.
+SERVICE = (
+    "patient_durable_key",
+    "service_date_key",
+    "service_provider_durable_key",
+    "billing_system_type",
+    "billing_procedure_code",
+    "amount",
+    "billing_procedure_quantity",
+)
+
+
+def suspected_duplicate_charges(transactions: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Services with two or more equal charge lines that no reversal names.
+
+    Encounter, account and department may differ: that is how such duplicates come about.
+    """
+    lines = current_charges(transactions).where(
+        (F.col("amount") > 0) & F.col("billing_procedure_code").isNotNull() & (F.col("patient_durable_key") > 0) & (F.col("service_date_key") > 0)
+    )
+    named = reversals.select(F.explode(F.array("reversal_transaction_key", "original_transaction_key")).alias("billing_transaction_key"))
+    kept = lines.join(named, "billing_transaction_key", "left_anti")
+    alike = kept.groupBy(*SERVICE).agg(F.min("billing_transaction_key").alias("FirstTransactionKey"), F.count("*").alias("Lines")).where("Lines > 1")
+    excess = (F.col("amount") * (F.col("Lines") - 1)).cast("decimal(28,2)")
+    return alike.select("FirstTransactionKey", *SERVICE, "Lines", excess.alias("ExcessAmount"))

@@ -253,3 +253,37 @@ def distinct_patients_by_department_month(encounters: DataFrame, date_dim: DataF
         F.count(F.lit(1)).alias("Encounters"),
         F.approx_count_distinct("patient_durable_key", 0.01).cast("bigint").alias("Patients"),
     )
+
+
+def patient_provider_attribution(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each patient's main provider: most completed visits, then the latest visit, then the lower key.
+
+    The choice is a greatest value over one row per patient and provider, so no patient's visits are sorted.
+    """
+    provider = F.col("primary_visit_provider_durable_key")
+    seen = completed_visits(visits.where((F.col("patient_durable_key") >= 1) & (provider >= 1)), profiles)
+    pairs = seen.groupBy(F.col("patient_durable_key").alias("PatientDurableKey"), provider.alias("_provider")).agg(
+        F.count("*").alias("_n"), F.max("appointment_date_key").alias("_last")
+    )
+    best = F.max(F.struct("_n", "_last", (-F.col("_provider")).alias("_lower"))).alias("_best")
+    return pairs.groupBy("PatientDurableKey").agg(best, F.sum("_n").alias("Visits")).select(
+        "PatientDurableKey",
+        (-F.col("_best._lower")).alias("ProviderDurableKey"),
+        F.col("_best._n").alias("ProviderVisits"),
+        "Visits",
+        F.col("_best._last").alias("LastDateKey"),
+    )
+
+
+def charge_capture_lag_by_department(visits: DataFrame, profiles: DataFrame, transactions: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Days from completed visits to their first posted charge line, and the visits that have none, per department."""
+    first = current_charges(transactions).groupBy("encounter_key").agg(F.to_date(F.min("posted_at")).alias("_posted"))
+    done = with_calendar(completed_visits(visits, profiles), date_dim, "appointment_date_key", "Appt", "left")
+    lag = F.datediff("_posted", "ApptDate")
+    return done.join(first, "encounter_key", "left").withColumn("_lag", lag).groupBy(F.col("department_key").alias("DepartmentKey")).agg(
+        F.count("*").alias("CompletedVisits"),
+        F.count_if(F.col("_posted").isNull()).alias("UnchargedVisits"),
+        F.avg("_lag").alias("AvgLagDays"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _lag)").cast("int").alias("MedianLagDays"),
+        F.max("_lag").alias("MaxLagDays"),
+    )

@@ -32,6 +32,8 @@ from carestar.plans.transactions import current_charges_between
 from carestar.sources.schemas import REPORT_COLUMNS, table_schema
 from carestar.sources.sinks import finished, new_run_folder
 from carestar.sources.warehouse import load_warehouse, read_table
+from carestar.streaming.arrivals import write_arrivals
+from carestar.streaming.charge_stream import ChargePostingStream
 
 DEFAULTS = ReportParams()
 PSEUDONYM_SECRET = "carestar.pseudonym.secret"
@@ -300,6 +302,16 @@ def unposted_charge_estimate(spark: SparkSession, base: str) -> DataFrame:
     return rec.unposted_charge_estimate(w.billing_transaction_fact, w.date_dim)
 
 
+def collection_rate_by_financial_class(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return rec.collection_rate_by_financial_class(w.billing_transaction_fact, w.billing_account_fact, w.date_dim)
+
+
+def suspected_duplicate_charges(spark: SparkSession, base: str) -> DataFrame:
+    reversals = read_table(spark, base, "billing_reversal_fact")
+    return ca.suspected_duplicate_charges(load_warehouse(spark, base).billing_transaction_fact, reversals)
+
+
 # Visit analytics.
 
 def encounter_closure_lag(spark: SparkSession, base: str) -> DataFrame:
@@ -366,6 +378,16 @@ def repeat_visits_within_7_days(spark: SparkSession, base: str) -> DataFrame:
     return va.repeat_visits_within_7_days(w.visit_fact, w.appointment_profile_dim, w.date_dim, 7)
 
 
+def patient_provider_attribution(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.patient_provider_attribution(w.visit_fact, w.appointment_profile_dim)
+
+
+def charge_capture_lag_by_department(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.charge_capture_lag_by_department(w.visit_fact, w.appointment_profile_dim, w.billing_transaction_fact, w.date_dim)
+
+
 # Approximate, graph and model queries.
 
 
@@ -399,6 +421,13 @@ def transaction_latest_version(spark: SparkSession, base: str) -> DataFrame:
     return store.upsert(lines.where(later))
 
 
+def charge_posting_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running net charges, kept while the transaction table arrives extract by extract."""
+    run = new_run_folder(spark, "charge_posting_stream")
+    files = write_arrivals(load_warehouse(spark, base).billing_transaction_fact, f"{run}/arrivals")
+    return ChargePostingStream(spark, f"{run}/arrivals", f"{run}/job", files_per_batch=files).run()
+
+
 def transaction_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
     w = load_warehouse(spark, base)
     return ld.split_validated_transactions(
