@@ -212,15 +212,6 @@ def validated_transactions(transactions: DataFrame, date_dim: DataFrame) -> Data
     return rows.withColumn("Reason", reason).drop("_dated")
 
 
-def transaction_validation_quarantine(transactions: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """The quarantined current transactions with the first rule each breaks."""
-    return (
-        validated_transactions(transactions, date_dim)
-        .where(F.col("Reason").isNotNull())
-        .select("billing_transaction_key", "Reason", "transaction_type", "service_date_key", "amount")
-    )
-
-
 def duplicate_current_members(eligible: DataFrame, w: Warehouse, area: str = "10") -> DataFrame:
     """Eligible visits whose provider, patient or department join would not match exactly once."""
     roles = [

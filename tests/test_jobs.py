@@ -6,6 +6,7 @@ import shutil
 
 import oracle
 import pyarrow.parquet as pq
+from builders import base_tables, build
 from pyspark.sql import functions as F
 
 from carestar import queries as Q
@@ -14,7 +15,7 @@ from carestar.params import ReportParams
 from carestar.plans import jobs
 from carestar.plans import report as rep
 from carestar.plans.transactions import CurrentTransactionStore, current_charges, current_transactions
-from carestar.sources.schemas import table_schema
+from carestar.sources.schemas import REPORT_COLUMNS, table_schema
 from carestar.sources.sinks import new_run_folder
 from carestar.sources.warehouse import load_warehouse
 from carestar.streaming.charge_stream import ChargePostingStream, running_totals
@@ -129,3 +130,12 @@ def test_later_extracts_replace_stored_versions(spark, data_root):
     found = Q.transaction_latest_version(spark, str(data_root / "sf0.001"))
     assert all("v=000002" in path for path in found.inputFiles())
     assert same_bag(found, current_transactions(load_warehouse(spark, str(data_root / "sf0.001")).billing_transaction_fact))
+
+
+def test_jobs_over_empty_facts_give_no_rows(spark):
+    w = build(spark, base_tables() | {"encounter_fact": [], "visit_fact": []})
+    run = new_run_folder(spark, "empty-facts")
+    report = jobs.backfill_report(w, f"{run}/report", f"{run}/work", "2019-01", "2019-01")
+    assert set(report.columns) == {"ReportMonth", *REPORT_COLUMNS} and report.isEmpty()
+    detail = jobs.incremental_charge_detail(w, f"{run}/detail", f"{run}/days")
+    assert "ChargeAmount" in detail.columns and detail.isEmpty()
