@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carestar.functions.dates import known_dates
 from carestar.operators.relational import bounded_broadcast, latest_per_key
 from carestar.params import CHARGE
+from carestar.sources.keyed import KeyedTable
 
 
 def current_transactions(transactions: DataFrame) -> DataFrame:
@@ -93,47 +94,8 @@ def late_charges(transactions: DataFrame, date_dim: DataFrame, min_lag_days: int
     )
 
 
-class CurrentTransactionStore:
-    """The current transaction table, kept as versioned snapshots under one folder.
-
-    ``upsert(extract)`` merges an extract into the latest committed snapshot
-    (latest ``extracted_at`` per key wins, exact copies collapse) and writes
-    the next snapshot; readers only ever see committed snapshots, so a stop
-    mid-write leaves the previous version in place.  Applying the same
-    extract twice gives the same table.
-    """
+class CurrentTransactionStore(KeyedTable):
+    """The current transaction table: for each key the version with the latest ``extracted_at``."""
 
     def __init__(self, spark, path: str, schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        from carestar.sources.sinks import _fs, committed
-
-        fs, hpath = _fs(self.spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("v=") and committed(self.spark, f"{self.path}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:06d}")
-
-    def upsert(self, extract: DataFrame) -> DataFrame:
-        versions = self._versions()
-        merged = extract.select(*[F.col(f.name) for f in self.schema.fields])
-        existing = self.current()
-        if existing is not None:
-            merged = existing.unionByName(merged)
-        nxt = (versions[-1] + 1) if versions else 1
-        target = f"{self.path}/v={nxt:06d}"
-        current_transactions(merged).write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(self.schema).parquet(target)
+        super().__init__(spark, path, schema, ["billing_transaction_key"], "extracted_at")

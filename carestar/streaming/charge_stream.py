@@ -1,31 +1,30 @@
 """Running net charges per encounter and billing system as transaction extracts arrive.
 
-The transaction table is read as a file stream.  Each micro-batch is merged
-into a state table that holds the current version of every transaction key
-(latest ``extracted_at`` wins, so a correction replaces the earlier line and
-an exact copy counts once, whatever order files arrive in).  The running
-result (net amount, lines, last posting per encounter and system, over
-current lines of type 'Charge') is then rewritten for the groups the batch
-touched.
-
-Exactly-once: state and result are written per epoch under the job folder
-(``state/epoch=N``, ``result/epoch=N``) and each batch reads only the
-previous committed epoch.  If a batch is replayed after a failure, Spark
-passes the same epoch id and the batch overwrites its own epoch folders, so
-nothing is counted twice.  The stream's own progress lives in its checkpoint
-location.
+The transaction table is read as a file stream.  Each micro-batch finds the
+groups that it can change: those of the lines that arrived, and of the versions
+that they replace.  Only these groups are totalled again (net amount, lines and
+last posting over current lines of type 'Charge').  Lines and totals are keyed
+tables, so a batch writes in proportion to what arrived.
+
+Nothing is counted twice: a batch stores its totals before its lines, and a batch
+that is replayed after a stop finds the same groups and the same totals again.
+The stream's own progress lives in its checkpoint location.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.params import CHARGE
-from carestar.plans.transactions import current_transactions
+from carestar.plans.transactions import CurrentTransactionStore, current_transactions
+from carestar.sources.keyed import KeyedTable
 from carestar.sources.schemas import schema_of, table_schema
-from carestar.sources.sinks import _fs, committed
+from carestar.sources.sinks import removed_after, written_once
 
 STATE_COLUMNS = (
     "billing_transaction_key",
@@ -37,9 +36,11 @@ STATE_COLUMNS = (
     "posted_at",
 )
 
-RESULT_SCHEMA = schema_of(
+GROUP = ("encounter_key", "billing_system_type")
+
+TOTALS_SCHEMA = schema_of(
     "encounter_key bigint, billing_system_type string, NetAmount decimal(28,2), Lines bigint, "
-    "LastPostedAt timestamp_ntz"
+    "LastPostedAt timestamp_ntz, Batch bigint"
 )
 
 
@@ -47,7 +48,7 @@ def running_totals(state: DataFrame) -> DataFrame:
     """Net amount, line count and last posting per encounter and system over current charges."""
     return (
         state.where(F.col("transaction_type") == CHARGE)
-        .groupBy("encounter_key", "billing_system_type")
+        .groupBy(*GROUP)
         .agg(
             F.sum("amount").alias("NetAmount"),
             F.count(F.lit(1)).alias("Lines"),
@@ -56,6 +57,11 @@ def running_totals(state: DataFrame) -> DataFrame:
     )
 
 
+def _same_group(groups: DataFrame, rows: DataFrame) -> Column:
+    """Equal groups, null being a value."""
+    return reduce(and_, (groups[f"_{name}"].eqNullSafe(rows[name]) for name in GROUP))
+
+
 class ChargePostingStream:
     """Keeps the running totals of a stream of transaction extract files."""
 
@@ -64,60 +70,32 @@ class ChargePostingStream:
         self.source_path = source_path
         self.job_path = job_path.rstrip("/")
         self.files_per_batch = files_per_batch
-
-    def _epochs(self, kind: str) -> list[int]:
-        fs, hpath = _fs(self.spark, f"{self.job_path}/{kind}")
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("epoch=") and committed(self.spark, f"{self.job_path}/{kind}/{name}"):
-                out.append(int(name[6:]))
-        return sorted(out)
-
-    def _read(self, kind: str, epoch: int, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.job_path}/{kind}/epoch={epoch:08d}")
-
-    def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        schema = T.StructType([f for f in table_schema("billing_transaction_fact").fields if f.name in STATE_COLUMNS])
-        earlier = [e for e in self._epochs("state") if e < epoch_id]
-        arrived = current_transactions(batch.select(*STATE_COLUMNS))
-        touched = arrived.select("billing_transaction_key")
-        if earlier:
-            old_state = self._read("state", earlier[-1], schema)
-            affected_old = old_state.join(touched, "billing_transaction_key", "left_semi")
-            kept = old_state.join(touched, "billing_transaction_key", "left_anti")
-            merged = current_transactions(affected_old.unionByName(arrived))
-            new_state = kept.unionByName(merged)
-        else:
-            affected_old = None
-            new_state = arrived
-        new_state.write.mode("overwrite").parquet(f"{self.job_path}/state/epoch={epoch_id:08d}")
-        state = self._read("state", epoch_id, schema)
-
-        # Groups whose totals can change: those of the arrived lines and of the versions they replace.
-        groups = arrived.select("encounter_key", "billing_system_type")
-        if affected_old is not None:
-            groups = groups.unionByName(affected_old.select("encounter_key", "billing_system_type"))
-        groups = groups.distinct().select(
-            F.col("encounter_key").alias("_g_enc"), F.col("billing_system_type").alias("_g_sys")
-        )
-
-        def same_group(df: DataFrame):
-            return F.col("encounter_key").eqNullSafe(F.col("_g_enc")) & F.col("billing_system_type").eqNullSafe(
-                F.col("_g_sys")
+        fields = [f for f in table_schema("billing_transaction_fact").fields if f.name in STATE_COLUMNS]
+        self.lines = CurrentTransactionStore(spark, f"{self.job_path}/lines", T.StructType(fields))
+        self.totals = KeyedTable(spark, f"{self.job_path}/totals", TOTALS_SCHEMA, GROUP, "Batch")
+
+    def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        key = "billing_transaction_key"
+        with removed_after(self.spark, "charge-posting"):
+            arrived = written_once(current_transactions(batch.select(*STATE_COLUMNS)), "arrived")
+            stored = self.lines.versions()
+            replaced = stored.join(arrived.select(key), key, "left_semi")
+            groups = arrived.select(*GROUP).unionByName(replaced.select(*GROUP)).distinct()
+            groups = written_once(groups.withColumnsRenamed({name: f"_{name}" for name in GROUP}), "groups")
+            # A stored version in such a group may have been replaced since, so all versions of its key are ranked.
+            members = stored.join(groups, _same_group(groups, stored), "left_semi").select(key)
+            lines = current_transactions(stored.join(members, key, "left_semi").unionByName(arrived))
+            totals = running_totals(lines)
+            # Groups that lost their last line stay, with no lines, to replace their earlier totals.
+            fresh = groups.join(totals, _same_group(groups, totals), "left").select(
+                *[F.col(f"_{name}").alias(name) for name in GROUP],
+                "NetAmount",
+                F.coalesce("Lines", F.lit(0)).alias("Lines"),
+                "LastPostedAt",
+                F.lit(batch_id).cast("bigint").alias("Batch"),
             )
-
-        fresh = running_totals(state.join(groups, same_group(state), "left_semi"))
-        prior = [e for e in self._epochs("result") if e < epoch_id]
-        if prior:
-            old_result = self._read("result", prior[-1], RESULT_SCHEMA)
-            untouched = old_result.join(groups, same_group(old_result), "left_anti")
-            result = untouched.unionByName(fresh)
-        else:
-            result = fresh
-        result.write.mode("overwrite").parquet(f"{self.job_path}/result/epoch={epoch_id:08d}")
+            self.totals.upsert(fresh)
+            self.lines.upsert(arrived)
 
     def run(self) -> DataFrame:
         """Process every file available now, then return the latest running result."""
@@ -137,7 +115,4 @@ class ChargePostingStream:
         return self.result()
 
     def result(self) -> DataFrame:
-        epochs = self._epochs("result")
-        if not epochs:
-            return self.spark.createDataFrame([], RESULT_SCHEMA)
-        return self._read("result", epochs[-1], RESULT_SCHEMA)
+        return self.totals.current().where("Lines > 0").drop("Batch")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import shutil
+from decimal import Decimal
 
 import oracle
 import pyarrow.parquet as pq
@@ -15,7 +17,8 @@ from carestar.params import ReportParams
 from carestar.plans import jobs
 from carestar.plans import report as rep
 from carestar.plans.transactions import CurrentTransactionStore, current_charges, current_transactions
-from carestar.sources.schemas import REPORT_COLUMNS, table_schema
+from carestar.sources.keyed import KeyedTable
+from carestar.sources.schemas import REPORT_COLUMNS, schema_of, table_schema
 from carestar.sources.sinks import new_run_folder
 from carestar.sources.warehouse import load_warehouse
 from carestar.streaming.charge_stream import ChargePostingStream, running_totals
@@ -70,6 +73,51 @@ def test_store_upsert_is_idempotent(spark, data_root):
     assert once.count() == raw.select("billing_transaction_key").distinct().count()
 
 
+def test_upserts_write_only_what_arrived(spark):
+    table = KeyedTable(spark, new_run_folder(spark, "test-keyed"), schema_of("id bigint, at int, note string"), ["id"], "at")
+
+    def rows(ids, at, note):
+        return spark.createDataFrame([(n, at, note) for n in ids], table.schema)
+
+    before = set(table.upsert(rows([None, *range(2000)], 1, "first")).inputFiles())
+    after = table.upsert(rows([7], 2, "second").unionByName(rows([7, 8], 0, "late")))
+    assert before < set(after.inputFiles()) and len(set(after.inputFiles()) - before) <= 2
+    assert {tuple(r) for r in after.where("at <> 1 or id is null or id in (7, 8)").collect()} == {
+        (None, 1, "first"),
+        (7, 2, "second"),
+        (8, 1, "first"),
+    }
+    for at in range(3, 12):
+        after = table.upsert(rows(range(at, at + 3), at, "again"))
+    assert after.count() == 2001 and after.where("id = 13").first()["at"] == 11
+    assert max(len(pieces) for pieces in table._pieces().values()) < 5
+    assert same_bag(table.upsert(rows([], 0, "")), after)
+
+
+def test_a_replayed_batch_counts_once_and_moved_lines_leave_their_group(spark):
+    job = ChargePostingStream(spark, "unused", new_run_folder(spark, "test-replay"))
+    at = datetime.datetime(2019, 1, 1)
+
+    def batch(*lines):
+        # Made-up transaction lines: key, day of the extract, type, encounter, system, amount.
+        made = [
+            {"billing_transaction_key": k, "extracted_at": at + datetime.timedelta(d), "transaction_type": t, "encounter_key": e,
+             "billing_system_type": s, "amount": Decimal(a), "posted_at": at}
+            for k, d, t, e, s, a in lines
+        ]
+        return spark.createDataFrame([tuple(line[name] for name in job.lines.schema.names) for line in made], job.lines.schema)
+
+    def totals():
+        return {(r.encounter_key, r.billing_system_type): (int(r.NetAmount), r.Lines) for r in job.result().collect()}
+
+    job._batch(batch((1, 0, "Charge", 10, None, 5), (2, 0, "Charge", 11, "Hospital", 7), (3, 0, "Charge", 12, "Hospital", 1)), 0)
+    assert totals() == {(10, None): (5, 1), (11, "Hospital"): (7, 1), (12, "Hospital"): (1, 1)}
+    moved = batch((2, 1, "Charge", 10, None, 8), (3, 1, "Payment", 12, "Hospital", 1), (4, 1, "Charge", 13, "Hospital", 2))
+    for _ in range(2):  # the second time as after a stop before the batch was recorded
+        job._batch(moved, 1)
+        assert totals() == {(10, None): (13, 2), (13, "Hospital"): (2, 1)}
+
+
 def test_stream_equals_batch_over_current_charges(spark, data_root):
     base = str(data_root / "odd")
     raw = load_warehouse(spark, base).billing_transaction_fact
@@ -128,7 +176,7 @@ def test_components_keep_large_keys(spark):
 
 def test_later_extracts_replace_stored_versions(spark, data_root):
     found = Q.transaction_latest_version(spark, str(data_root / "sf0.001"))
-    assert all("v=000002" in path for path in found.inputFiles())
+    assert any("v=000001" not in path for path in found.inputFiles())
     assert same_bag(found, current_transactions(load_warehouse(spark, str(data_root / "sf0.001")).billing_transaction_fact))
 
 
