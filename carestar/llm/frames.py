@@ -64,6 +64,18 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def hash_sample(rows: DataFrame, key: str, wanted: int) -> DataFrame:
+    """About ``wanted`` of ``rows``, or all if there are no more: those whose hashed ``key`` is below a threshold.
+
+    Nothing is sorted or gathered, and the choice does not depend on how rows are
+    partitioned.  ``key`` should be unique; null keys are chosen together.
+    """
+    found = rows.count()
+    if found <= wanted:
+        return rows
+    return rows.where(F.xxhash64(key) < F.lit(int(wanted / found * 2**64) - 2**63))
+
+
 def word_count(text: Column) -> Column:
     """Number of words between white space; null texts have none."""
     return F.coalesce(F.regexp_count(text, F.lit(NON_SPACE + "++")), F.lit(0)).cast("long")

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import id_remainder, read_table, staged, word_count
+from carestar.llm.frames import hash_sample, id_remainder, read_table, staged, word_count
 
 #: A condition: the statistic, whether it is at most the bound (else above it), and the bound.
 Condition = tuple[str, bool, float]
@@ -90,12 +90,12 @@ def learn_quality(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty:
 def scored_documents(spark: SparkSession, sf_dir: str, sample_rows: int = 20_000) -> DataFrame:
     """The quality of every document, learned from four fifths of the labelled ones.
 
-    At most ``sample_rows`` labelled documents are learned from, chosen by a
+    About ``sample_rows`` labelled documents are learned from, chosen by a
     hash of their id; every document is scored.
     """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where(F.col("quality").isNotNull() & (id_remainder(F.col("doc_id"), 5) != 0))
-    chosen = labels.select("doc_id", F.col("quality").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
+    chosen = hash_sample(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id", sample_rows)
     chosen = staged(chosen, "quality-labels")
     statistics = text_statistics(F.col("text"))
     learned = docs.join(F.broadcast(chosen), "doc_id").select("label", *[s.alias(n) for n, s in statistics.items()])

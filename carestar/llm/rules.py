@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import read_table, staged
+from carestar.llm.frames import hash_sample, read_table, staged
 
 _SPACE = r"[\x20\x09-\x0D]"
 
@@ -77,9 +77,9 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     return rows.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("_words", "_lines", "_runs", "_sorted")
 
 
-def order_rules(counted: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by rejections for their time, measured on the first ``sample_rows`` rows."""
-    sample = staged(counted.limit(sample_rows), "rule-sample")
+def order_rules(counted: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` by rejections for their time, measured on ``counted``, a sample with its text counts."""
+    sample = staged(counted, "rule-sample")
 
     def measured(condition: Column) -> tuple[float, float]:
         started = time.perf_counter()
@@ -103,10 +103,14 @@ def passes(rules: list[Rule]) -> Column:
     return verdict.otherwise(True)
 
 
-def quality_checked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts of every document's text and whether the quality rules keep it."""
-    counted = with_text_counts(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    rules = order_rules(counted, standard_rules())
+def quality_checked_documents(spark: SparkSession, sf_dir: str, sample_rows: int = 2000) -> DataFrame:
+    """Counts of every document's text and whether the quality rules keep it.
+
+    The order of the rules is measured on about ``sample_rows`` documents.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    rules = order_rules(with_text_counts(hash_sample(docs, "doc_id", sample_rows)), standard_rules())
+    counted = with_text_counts(docs)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.withColumn("base_failed", base_failed).select(
         "doc_id",

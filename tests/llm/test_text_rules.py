@@ -8,7 +8,7 @@ import pytest
 from corpus import documents, nothing
 from pyspark.sql import functions as F
 
-from carestar.llm.frames import id_remainder
+from carestar.llm.frames import hash_sample, id_remainder
 from carestar.llm.language import identify, learn_languages
 from carestar.llm.mixing import mix, mixing_thresholds
 from carestar.llm.personal_data import FORMATS, documents_with_personal_data, find_personal_data
@@ -181,3 +181,11 @@ def test_a_source_without_words_is_taken_with_nothing(spark):
     rows = spark.createDataFrame([(1, "", "empty"), (2, None, "empty"), (3, "some words", "full")], "doc_id long, text string, source string")
     found = mix(rows, mixing_thresholds(rows)).where("source = 'empty'").select("source_size", "target", "copies").collect()
     assert [tuple(r) for r in found] == [(0, 0.0, 0)] * 2
+
+
+def test_a_hash_sample_has_about_the_size_asked_for(spark):
+    ids = spark.range(20_000).repartition(7)
+    chosen = {r.id for r in hash_sample(ids, "id", 1000).collect()}
+    assert 850 < len(chosen) < 1150 and max(chosen) > 15_000
+    assert chosen == {r.id for r in hash_sample(ids.coalesce(1), "id", 1000).collect()}
+    assert hash_sample(ids, "id", 20_000).count() == 20_000 and hash_sample(ids.limit(0), "id", 5).isEmpty()
