@@ -16,6 +16,7 @@ from carestar.functions.labels import charge_category
 from carestar.operators.relational import bounded_broadcast, top_n_per_group
 from carestar.params import HOSPITAL, PROFESSIONAL
 from carestar.plans.transactions import current_charges, current_transactions
+from carestar.sources.sinks import written_once
 
 
 def _distinct_positive(col: str) -> F.Column:
@@ -358,3 +359,47 @@ def suspected_duplicate_charges(transactions: DataFrame, reversals: DataFrame) -
     alike = kept.groupBy(*SERVICE).agg(F.min("billing_transaction_key").alias("FirstTransactionKey"), F.count("*").alias("Lines")).where("Lines > 1")
     excess = (F.col("amount") * (F.col("Lines") - 1)).cast("decimal(28,2)")
     return alike.select("FirstTransactionKey", *SERVICE, "Lines", excess.alias("ExcessAmount"))
+
+
+def encounter_codes(transactions: DataFrame) -> DataFrame:
+    """The procedure codes that each encounter was charged for, without those taken back."""
+    lines = current_charges(transactions).where((F.col("encounter_key") > 0) & F.col("billing_procedure_code").isNotNull())
+    sums = lines.groupBy("encounter_key", F.col("billing_procedure_code").alias("code")).agg(F.sum("amount").alias("_net"))
+    return sums.where("_net > 0").drop("_net")
+
+
+def missing_companion_charges(transactions: DataFrame, least_encounters: int = 20, least_share: float = 0.8) -> DataFrame:
+    """Encounters without a code that nearly always accompanies one of theirs.
+
+    A companion has at least ``least_share`` of the encounters of the other code.  So
+    a code is only paired with codes that are frequent enough for that, and of
+    an encounter's pairs most are never made.
+    """
+    held = written_once(encounter_codes(transactions), "encounter-codes")
+    counts = held.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") >= least_encounters * least_share)
+    counted = held.join(bounded_broadcast(counts), "code")
+    one = counted.where(F.col("n") >= least_encounters).select("encounter_key", F.col("code").alias("BecauseOfCode"), F.col("n").alias("Encounters"))
+    other = counted.select("encounter_key", F.col("code").alias("MissingCode"), F.col("n").alias("_n"))
+    pairs = one.join(other, "encounter_key").where((F.col("BecauseOfCode") != F.col("MissingCode")) & (F.col("_n") >= F.col("Encounters") * least_share))
+    together = pairs.groupBy("BecauseOfCode", "MissingCode", "Encounters").agg(F.count("*").alias("_both"))
+    companions = together.withColumn("Share", F.col("_both") / F.col("Encounters")).where((F.col("Share") >= least_share) & (F.col("Share") < 1))
+    expected = held.withColumnRenamed("code", "BecauseOfCode").join(bounded_broadcast(companions), "BecauseOfCode")
+    missing = expected.join(held.withColumnRenamed("code", "MissingCode"), ["encounter_key", "MissingCode"], "left_anti")
+    best = F.min(F.struct((-F.col("Share")).alias("_order"), "BecauseOfCode", "Encounters", "Share")).alias("best")
+    return missing.groupBy("encounter_key", "MissingCode").agg(best).select("encounter_key", "MissingCode", "best.BecauseOfCode", "best.Encounters", "best.Share")
+
+
+def charge_audit_sample(transactions: DataFrame, lines_per_provider: int = 30, seed: int = 2019) -> DataFrame:
+    """A random sample of each billing provider's charge lines, with weights that project it to all of them.
+
+    Lines are drawn by a hash of their key and ``seed``, so a rerun draws the same ones, and
+    each task passes on no more than ``lines_per_provider`` lines of a provider.
+    """
+    provider = "billing_provider_durable_key"
+    lines = current_charges(transactions).where("amount > 0").select("billing_transaction_key", provider, "encounter_key", "amount")
+    lines = written_once(lines, "audited-lines")
+    chance = F.conv(F.substring(F.sha2(F.concat_ws(":", F.lit(seed), "billing_transaction_key"), 256), 1, 15), 16, 10).cast("long")
+    drawn = top_n_per_group(lines, [provider], [chance, F.col("billing_transaction_key")], lines_per_provider, "_rank").drop("_rank")
+    totals = lines.groupBy(F.col(provider).alias("_provider")).agg(F.count("*").alias("ProviderLines"))
+    weighed = drawn.join(totals, F.col(provider).eqNullSafe(F.col("_provider"))).drop("_provider")
+    return weighed.withColumn("Weight", F.col("ProviderLines") / F.least("ProviderLines", F.lit(lines_per_provider)))

@@ -86,3 +86,16 @@ def deidentified(report: DataFrame, date_dim: DataFrame, secret: str) -> DataFra
         else:
             columns.append(F.col(name))
     return report.select(*columns)
+
+
+def encounter_charge_report_by_provider_month(w: Warehouse, params: ReportParams) -> DataFrame:
+    """The report's charge rows summed per appointment provider, as labelled there, and calendar month."""
+    rows = scoped_report(w, window_scope(w, params), CHARGE_BRANCHES)
+    months = w.date_dim.select(F.col("date_key").alias("_key"), F.col("year_month").alias("YearMonth"))
+    dated = rows.join(bounded_broadcast(months), F.col("EncounterOrServiceDateKey") == F.col("_key"), "left")
+    amounts = ("PBChargeAmount", "HBChargeAmount", "TotalChargeAmount")
+    return dated.groupBy("AppointmentProvider", "YearMonth").agg(
+        F.count_distinct("EncounterEpicCsn").alias("Encounters"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,2)").alias(name) for name in amounts],
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in ("PBChargeCount", "HBChargeCount")],
+    )

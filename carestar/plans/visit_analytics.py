@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from carestar.operators.relational import bounded_broadcast
 from carestar.params import HOSPITAL_ENCOUNTER, TAKEN_PLACE_STATUSES
 from carestar.plans.dimensions import current_providers, places_of_service
 from carestar.plans.transactions import current_charges
+from carestar.sources.sinks import written_once
 
 OUTCOME_STATUSES = ("Completed", "Arrived", "No Show", "Left without seen")
 NO_SHOW = "No Show"
@@ -287,3 +291,59 @@ def charge_capture_lag_by_department(visits: DataFrame, profiles: DataFrame, tra
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _lag)").cast("int").alias("MedianLagDays"),
         F.max("_lag").alias("MaxLagDays"),
     )
+
+
+def provider_shared_patients(visits: DataFrame, profiles: DataFrame, date_dim: DataFrame, max_days: int = 30) -> DataFrame:
+    """Ordered pairs of providers who saw the same patient within ``max_days``, the second after the first.
+
+    Visits are counted per patient, provider and day first.  Days then meet in periods of
+    ``max_days``: the second visit lies in the period of the first or the next one, so
+    a patient with very many visits is spread over as many join keys as periods.
+    """
+    done = completed_visits(visits.where((F.col("patient_durable_key") > 0) & (F.col("primary_visit_provider_durable_key") > 0)), profiles)
+    dated = with_calendar(done, date_dim, "appointment_date_key", "Appt").withColumn("day", F.unix_date("ApptDate"))
+    days = dated.groupBy("patient_durable_key", F.col("primary_visit_provider_durable_key").alias("provider"), "day").agg(F.count("*").alias("n"))
+    period = F.floor(F.col("day") / max_days)
+    first = days.select("patient_durable_key", period.alias("_period"), F.col("provider").alias("ProviderDurableKey"), F.col("day").alias("_day"), F.col("n").alias("_n"))
+    second = days.select("patient_durable_key", F.explode(F.array(period, period - 1)).alias("_period"), F.col("provider").alias("NextProviderDurableKey"), "day", "n")
+    apart, pairs = F.col("day") - F.col("_day"), F.col("n") * F.col("_n")
+    near = first.join(second, ["patient_durable_key", "_period"]).where(
+        apart.between(1, max_days) & (F.col("ProviderDurableKey") != F.col("NextProviderDurableKey"))
+    )
+    by_patient = near.groupBy("ProviderDurableKey", "NextProviderDurableKey", "patient_durable_key").agg(
+        F.sum(pairs).alias("_pairs"), F.sum(pairs * apart).alias("_days")
+    )
+    return by_patient.groupBy("ProviderDurableKey", "NextProviderDurableKey").agg(
+        F.count("*").alias("SharedPatients"), F.sum("_pairs").alias("VisitPairs"), (F.sum("_days") / F.sum("_pairs")).alias("AvgDaysBetween")
+    )
+
+
+def department_visit_forecast(
+    visits: DataFrame, profiles: DataFrame, date_dim: DataFrame, month: dt.date = dt.date(2019, 6, 1), since: dt.date = dt.date(2018, 7, 1)
+) -> DataFrame:
+    """Completed visits that each department can expect on every day of the month that begins on ``month``.
+
+    A department's daily average since ``since`` is spread over the week as the visits of all
+    departments are.  Small departments have too few visits for a week of their own.
+    """
+    dated = with_calendar(completed_visits(visits, profiles), date_dim, "appointment_date_key", "Appt")
+    by_day = dated.groupBy(F.col("department_key").alias("DepartmentKey"), F.col("ApptDate").alias("VisitDate")).agg(F.count("*").alias("ActualVisits"))
+    by_day = by_day.where((F.col("VisitDate") >= F.lit(since)) & (F.col("VisitDate") < F.add_months(F.lit(month), 1)))
+    by_day = written_once(by_day, "visits-by-day")
+    learned = by_day.where(F.col("VisitDate") < F.lit(month))
+    n_days = (month - since).days
+    means = learned.groupBy("DepartmentKey").agg((F.sum("ActualVisits") / n_days).alias("_mean"))
+    calendar = Counter((since + dt.timedelta(n)).weekday() for n in range(n_days))
+    days_alike = F.element_at(F.create_map(*[F.lit(v) for pair in calendar.items() for v in pair]), F.col("_weekday"))
+    weekly = learned.groupBy(F.weekday("VisitDate").alias("_weekday")).agg(F.sum("ActualVisits").alias("_visits"))
+    overall = F.sum("_visits").over(Window.partitionBy()) / n_days  # of seven rows at most
+    shape = weekly.select("_weekday", (F.col("_visits") / days_alike / overall).alias("_factor"))
+    every_day = F.explode(F.sequence(F.lit(month), F.last_day(F.lit(month)))).alias("VisitDate")
+    rows = means.select("*", every_day).withColumn("_weekday", F.weekday("VisitDate"))
+    rows = rows.join(F.broadcast(shape), "_weekday", "left").join(by_day, ["DepartmentKey", "VisitDate"], "left")
+    return rows.select(
+        "DepartmentKey",
+        "VisitDate",
+        F.coalesce("ActualVisits", F.lit(0)).alias("ActualVisits"),
+        (F.col("_mean") * F.coalesce("_factor", F.lit(0.0))).alias("ExpectedVisits"),
+    )

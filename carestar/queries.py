@@ -164,6 +164,12 @@ def encounter_charge_report_deidentified(spark: SparkSession, base: str) -> Data
     )
 
 
+def encounter_charge_report_by_provider_month(spark: SparkSession, base: str) -> DataFrame:
+    """Provider productivity from the report's charge rows, over all dates of the facts."""
+    w, span = load_warehouse(spark, base), ReportParams(start="20180601", end="20190731")
+    return finished(spark, "report-by-provider", lambda: rel.encounter_charge_report_by_provider_month(w, span))
+
+
 # Transactions and data quality.
 
 
@@ -312,6 +318,21 @@ def suspected_duplicate_charges(spark: SparkSession, base: str) -> DataFrame:
     return ca.suspected_duplicate_charges(load_warehouse(spark, base).billing_transaction_fact, reversals)
 
 
+def account_statements(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return finished(spark, "account-statements", lambda: rec.account_statements(w.billing_transaction_fact, w.billing_account_fact))
+
+
+def missing_companion_charges(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return finished(spark, "missing-charges", lambda: ca.missing_companion_charges(w.billing_transaction_fact))
+
+
+def charge_audit_sample(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return finished(spark, "audit-sample", lambda: ca.charge_audit_sample(w.billing_transaction_fact))
+
+
 # Visit analytics.
 
 def encounter_closure_lag(spark: SparkSession, base: str) -> DataFrame:
@@ -388,6 +409,16 @@ def charge_capture_lag_by_department(spark: SparkSession, base: str) -> DataFram
     return va.charge_capture_lag_by_department(w.visit_fact, w.appointment_profile_dim, w.billing_transaction_fact, w.date_dim)
 
 
+def provider_shared_patients(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return va.provider_shared_patients(w.visit_fact, w.appointment_profile_dim, w.date_dim)
+
+
+def department_visit_forecast(spark: SparkSession, base: str) -> DataFrame:
+    w = load_warehouse(spark, base)
+    return finished(spark, "visit-forecast", lambda: va.department_visit_forecast(w.visit_fact, w.appointment_profile_dim, w.date_dim))
+
+
 # Approximate, graph and model queries.
 
 
