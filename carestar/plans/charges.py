@@ -28,7 +28,8 @@ GRAIN = (
 
 DETAIL_KEYS = GRAIN + ("BillingSystemType", "BillingAccountKey", "BillingProcedureCode")
 
-_SOURCE_NAMES = {
+#: The transaction column behind each detail key.
+SOURCE_NAMES = {
     "ServiceDateKey": "service_date_key",
     "PatientDurableKey": "patient_durable_key",
     "ServiceProviderDurableKey": "service_provider_durable_key",
@@ -64,7 +65,7 @@ def scoped_charge_detail(
     lines = lines.join(bounded_broadcast(in_area), F.col("department_key") == F.col("_dept")).drop("_dept")
     existing = encounters.where(F.col("encounter_key") > 0).select("encounter_key")
     lines = lines.join(existing, "encounter_key", "left_semi")
-    return lines.groupBy(*TAGS, *[F.col(src).alias(dst) for dst, src in _SOURCE_NAMES.items()]).agg(
+    return lines.groupBy(*TAGS, *[F.col(src).alias(dst) for dst, src in SOURCE_NAMES.items()]).agg(
         F.sum("amount").alias("ChargeAmount"),
         F.sum("billing_procedure_quantity").alias("BillingProcedureQuantity"),
         F.count_if(F.col("amount") != 0).cast("bigint").alias("ChargeCount"),

@@ -30,6 +30,7 @@ from carestar.functions.labels import charge_category, closed_yn, null_as_zero_s
 from carestar.operators.relational import bounded_broadcast, conform, role
 from carestar.params import ENCOUNTER_ID_TYPE_TAG, ReportParams
 from carestar.plans.charges import (
+    GRAIN,
     scoped_charge_detail,
     scoped_charge_summary,
     scoped_encounter_charge_counts,
@@ -346,7 +347,7 @@ def _with_charge_roles(rows: DataFrame, inp: ReportInputs, appt_provider: str, a
     )
 
 
-def _scoped_visit_charges(inp: ReportInputs) -> DataFrame:
+def _visit_charge_rows(inp: ReportInputs) -> DataFrame:
     c = inp.summary.where(F.col("EncounterKey") > 0)
     v = _visits(inp)
     rows = (
@@ -355,7 +356,11 @@ def _scoped_visit_charges(inp: ReportInputs) -> DataFrame:
         .join(_statuses(inp), F.col("v_profile") == F.col("a_profile"))
     )
     rows = _with_charge_roles(rows, inp, "v_provider", "v_dept")
-    rows = _charge_rows_category_and_accounts(rows, inp)
+    return _charge_rows_category_and_accounts(rows, inp)
+
+
+def _scoped_visit_charges(inp: ReportInputs) -> DataFrame:
+    rows = _visit_charge_rows(inp)
     values = _charge_values()
     values.update(
         {
@@ -405,12 +410,22 @@ def _scoped_non_visit_appointments(inp: ReportInputs) -> DataFrame:
     )
 
 
-def _scoped_non_visit_charges(inp: ReportInputs) -> DataFrame:
+def _non_visit_charge_rows(inp: ReportInputs) -> DataFrame:
     c = inp.summary
     n = _non_visits(inp)
     rows = c.join(n, (F.col("EncounterKey") == F.col("n_enc")) & (F.col(WINDOW_TAG) == F.col("n_win")))
     rows = _with_charge_roles(rows, inp, "n_provider", "n_dept")
-    rows = _charge_rows_category_and_accounts(rows, inp)
+    return _charge_rows_category_and_accounts(rows, inp)
+
+
+def charge_rows_per_grain(inp: ReportInputs) -> DataFrame:
+    """How many Charges rows the report has for each charge grain, as ``ReportRows``; grains without rows are left out."""
+    both = _visit_charge_rows(inp).select(*GRAIN).unionByName(_non_visit_charge_rows(inp).select(*GRAIN))
+    return both.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("ReportRows"))
+
+
+def _scoped_non_visit_charges(inp: ReportInputs) -> DataFrame:
+    rows = _non_visit_charge_rows(inp)
     values = _charge_values()
     values.update(
         {

@@ -21,6 +21,7 @@ from carestar.plans import graph as gr
 from carestar.plans import jobs as jb
 from carestar.plans import loading as ld
 from carestar.plans import quality as qa
+from carestar.plans import reconciliation as rcn
 from carestar.plans import receivables as rec
 from carestar.plans import report as rep
 from carestar.plans import report_releases as rel
@@ -149,6 +150,12 @@ def encounter_charge_report_restatement(spark: SparkSession, base: str) -> DataF
     return finished(spark, "report-restatement", lambda: rel.encounter_charge_report_restatement(w, DEFAULTS))
 
 
+def encounter_charge_report_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Where each charge line of the report's window and area went, or why it is not in the report."""
+    w = load_warehouse(spark, base)
+    return finished(spark, "report-reconciliation", lambda: rcn.encounter_charge_report_reconciliation(w, DEFAULTS))
+
+
 def encounter_charge_report_deidentified(spark: SparkSession, base: str) -> DataFrame:
     """The report under pseudonyms; their secret is the session's ``carestar.pseudonym.secret``.
 
