@@ -5,6 +5,7 @@
 * :func:`latest_per_key` and :func:`top_n_per_group` rank inside a window
   that Spark turns into a ``WindowGroupLimit`` (a partial top-n before the
   shuffle), so a hot key or a large group of copies never reaches one task whole.
+* :func:`first_rows` is a top-n over a whole table, merged in two levels.
 * :func:`role` projects one dimension under a role-specific set of names.
 * :func:`conform` casts and orders columns to a declared schema, padding
   missing ones with typed NULLs, so that branches can be unioned by name.
@@ -12,6 +13,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,6 +68,24 @@ def top_n_per_group(
     return ranked
 
 
+def first_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows by ``order``.
+
+    Each partition keeps its own first ``n``; these are merged by about the square
+    root of the number of partitions before one task merges the rest.  So no
+    task gets ``n`` rows from every partition, as it would from ``orderBy`` and ``limit`` alone.
+    """
+
+    def of_partition(rows: DataFrame) -> DataFrame:
+        # The lower 33 bits of this id count the rows of a partition.
+        numbered = rows.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+        return numbered.where(F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) < n).drop("_place")
+
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = of_partition(of_partition(df).repartition(math.isqrt(partitions) + 1))
+    return merged.orderBy(*order).limit(n)
+
+
 def role(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Project ``df`` as ``{new_name: old_name}`` for one role of a role-playing dimension."""
     return df.select(*[F.col(old).alias(new) for new, old in names.items()])

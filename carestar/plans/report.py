@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.labels import charge_category, closed_yn, null_as_zero_sum, yes_no
-from carestar.operators.relational import bounded_broadcast, conform, role
+from carestar.operators.relational import bounded_broadcast, conform, first_rows, role
 from carestar.params import ENCOUNTER_ID_TYPE_TAG, ReportParams
 from carestar.plans.charges import (
     GRAIN,
@@ -304,11 +304,16 @@ def _charge_rows_category_and_accounts(rows: DataFrame, inp: ReportInputs) -> Da
     pb = role(
         inp.accounts, {"pb_key": "billing_account_key", "PrimaryProfessionalAccountEpicId": "account_epic_id"}
     )
-    return rows.join(hb, F.col("HBBillingAccountKey") == F.col("hb_key"), "left").join(
-        pb, F.col("PBBillingAccountKey") == F.col("pb_key"), "left"
+    return rows.join(hb, _account(F.col("HBBillingAccountKey")) == F.col("hb_key"), "left").join(
+        pb, _account(F.col("PBBillingAccountKey")) == F.col("pb_key"), "left"
     )
 
 
+def _account(key: Column) -> Column:
+    """``key``, or a negative number that names no account where a row has none, so that such rows don't share one key."""
+    return F.when(key > 0, key).otherwise(-1 - F.pmod(F.xxhash64(*GRAIN), F.lit(1 << 62)))
+
+
 def _charge_values() -> dict[str, Column]:
     return {
         "RecordType": F.lit(CHARGES),
@@ -462,14 +467,14 @@ def scoped_report(
     """Bag union of the chosen branches, with the scope tags in front.
 
     With ``row_cap`` each branch keeps its first ``row_cap`` rows in the total
-    order (a distributed top-k: per-partition top-k, then one merge).
+    order.
     """
     inp = report_inputs(w, scope, charge_lines)
     parts = []
     for name in branches:
         rows = BRANCHES[name](inp)
         if row_cap is not None:
-            rows = rows.orderBy(*total_order()).limit(row_cap)
+            rows = first_rows(rows, total_order(), row_cap)
         parts.append(rows)
     return reduce(DataFrame.unionByName, parts)
 

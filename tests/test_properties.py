@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import queries as Q
+from carestar.operators.relational import first_rows
 from carestar.plans.charges import GRAIN
 
 
@@ -47,3 +48,11 @@ def test_results_do_not_depend_on_partition_count(spark, base):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
+
+
+def test_first_rows_of_many_partitions(spark):
+    values = [n * 7919 % 1009 for n in range(5000)]  # every value several times
+    rows = spark.createDataFrame([(v,) for v in values], "v long").repartition(40)
+    for n in (1, 30, 6000):
+        assert sorted(r.v for r in first_rows(rows, [F.asc("v")], n).collect()) == sorted(values)[:n]
+    assert first_rows(rows.limit(0), [F.asc("v")], 5).isEmpty()
