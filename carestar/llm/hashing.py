@@ -19,8 +19,8 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
-    values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def _byte_values(fold_case: bool, seed: int = 7) -> np.ndarray:
+    values = np.random.default_rng(seed).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     if fold_case:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     return values
@@ -28,6 +28,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 
 EXACT = _byte_values(fold_case=False)
 FOLDED = _byte_values(fold_case=True)
+SECOND = _byte_values(fold_case=False, seed=8)  # for hashes that don't depend on those by EXACT
 
 #: Bytes of words split at white space: everything but blank, tab, newline, vertical tab, form feed, return.
 NON_SPACE = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.frames import read_table, staged
-from carestar.llm.hashing import EXACT, Running, text_slices
+from carestar.llm.hashing import EXACT, SECOND, Running, text_slices
 
 _NO_ID = np.iinfo(np.int64).max  # stands for a null id, which comes last
 _REQUEST = "bucket int, slice long, keys binary, places binary"
@@ -72,12 +72,16 @@ class _Slice:
         return np.flatnonzero((hashes == chosen) & (chosen > 0))
 
     def requests(self, places: np.ndarray, size: int, buckets: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-        """The strings at ``places``, each once, dealt to buckets by their hash."""
+        """The strings at ``places``, each once, dealt to buckets by a second hash.
+
+        Two strings are taken as equal if both their keys and their buckets agree.  As buckets
+        become more with the input, chance matches do not become likelier in a larger corpus.
+        """
         keys, first = np.unique(self.running.hashes(places, places + size), return_index=True)
         order = np.argsort(first)
         keys, places = keys[order], places[first[order]]
         ids = self.ids[np.searchsorted(self.offsets, places, "right") - 1]
-        dealt = (keys >> np.uint64(40)) % np.uint64(buckets)
+        dealt = Running(self.data, SECOND).hashes(places, places + size) % np.uint64(buckets)
         for bucket in np.unique(dealt).tolist():
             own = dealt == bucket
             both = np.concatenate([_frame(_pack(places[own].astype(np.uint32))), _frame(_pack(ids[own]))])
