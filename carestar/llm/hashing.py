@@ -73,8 +73,8 @@ class Running:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * _power(_BASE, len(data)), out=self.sums[1:])
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each stretch ``starts[i]:ends[i]``."""
+    def hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """A 64-bit hash of each stretch ``starts[i]:ends[i]``; slices stand for all positions in a row."""
         inverse = _power(_INVERSE, len(self.sums))
         return mix((self.sums[ends] - self.sums[starts]) * inverse[starts])
 

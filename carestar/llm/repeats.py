@@ -25,6 +25,7 @@ from carestar.llm.frames import read_table, staged
 from carestar.llm.hashing import EXACT, SECOND, Running, text_slices
 
 _NO_ID = np.iinfo(np.int64).max  # stands for a null id, which comes last
+_STEP = 1 << 15  # positions handled at a time, so that their hashes stay in the processor's cache
 _REQUEST = "bucket int, slice long, keys binary, places binary"
 _SLICES = "ids binary, lengths binary, body binary"
 
@@ -40,12 +41,10 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc, edge: int) -> np.ndarray:
     """``best`` of each ``width`` values in a row, by the start of the window; ``edge`` fills up the last ones."""
-    padded = np.full(-(-len(values) // width) * width + width, edge, values.dtype)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = best.accumulate(blocks, axis=1).ravel()
-    behind = best.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return best(behind[: len(values)], ahead[width - 1 : width - 1 + len(values)])
+    found, span = np.append(values, np.full(width - 1, edge, values.dtype)), 1
+    while 2 * span <= width:
+        found, span = best(found[:-span], found[span:]), 2 * span
+    return best(found[: len(values)], found[width - span :])
 
 
 class _Slice:
@@ -61,15 +60,18 @@ class _Slice:
 
     def cover(self) -> np.ndarray:
         """Cover positions: those with the least hash in some window; every ``length`` bytes of a text hold one."""
-        at = np.arange(len(self.data) - self.gram + 1)
-        if len(at) <= 0:
-            return np.empty(0, np.int64)
-        width = self.gram - 1
-        hashes = self.running.hashes(at, at + self.gram)
-        least = _sliding(hashes, width, np.minimum, 0)
-        least[at + width - 1 + self.gram > self.ends[at]] = 0
-        chosen = _sliding(np.concatenate([np.zeros(width - 1, np.uint64), least]), width, np.maximum, 0)[: len(at)]
-        return np.flatnonzero((hashes == chosen) & (chosen > 0))
+        n, width = len(self.data) - self.gram + 1, self.gram - 1
+        found = [np.empty(0, np.int64)]
+        for low in range(0, n, _STEP):
+            high = min(low + _STEP, n)
+            first, last = max(0, low - width + 1), min(high + width - 1, n)
+            hashes = self.running.hashes(slice(first, last), slice(first + self.gram, last + self.gram))
+            least = _sliding(hashes, width, np.minimum, 0)
+            least[np.arange(first, last) + width - 1 + self.gram > self.ends[first:last]] = 0
+            chosen = _sliding(np.concatenate([np.zeros(width - 1, np.uint64), least]), width, np.maximum, 0)[: len(least)]
+            own = slice(low - first, high - first)
+            found.append(low + np.flatnonzero((hashes[own] == chosen[own]) & (chosen[own] > 0)))
+        return np.concatenate(found)
 
     def requests(self, places: np.ndarray, size: int, buckets: int) -> Iterator[tuple[int, int, bytes, bytes]]:
         """The strings at ``places``, each once, dealt to buckets by a second hash.
