@@ -8,10 +8,11 @@ runs along some item.  Words in a run of at least ``window`` words are hit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.frames import read_table, set_aside, staged, tidy
@@ -154,32 +155,49 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, window: int = 10, bl
     id hits words but is not listed.  Columns of ``docs`` with these names are
     replaced.
 
-    Items go to the workers in blocks of about ``block_words`` words, one pass
-    over the documents for each block, so memory stays bounded for any number of
-    items.
+    Items go to the workers in blocks of about ``block_words`` words, so memory
+    stays bounded for any number of items.  Each block reads all texts; those after
+    the first write only the hits they find.
     """
     spark = docs.sparkSession
     benchmark = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull()).distinct()
     words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]++")))).first()[0] or 0
     blocks = max(1, -(-words // block_words))
-    found = docs.drop("n_words", "n_hit", "items", "clean_text").withColumns(
-        {"_hit": F.lit(None).cast("binary"), "items": F.lit(None).cast("array<string>"), "n_words": F.lit(0).cast("long")}
-    )
-    for block in range(blocks):
+    start = {"_hits": F.lit(None).cast("array<binary>"), "items": F.lit(None).cast("array<string>"), "n_words": F.lit(0).cast("long")}
+
+    def marked(texts: DataFrame, block: int) -> DataFrame:
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         automaton = SuffixAutomaton([(r["item_id"], _word_hashes(r["text"])) for r in rows], window)
-        shared = spark.sparkContext.broadcast(automaton)
-        found = found.mapInArrow(tidy(_reader(shared)), found.schema)
-        if block < blocks - 1:
-            found = staged(found, "benchmark-words")
+        texts = texts.withColumns(start)
+        return texts.mapInArrow(tidy(_reader(spark.sparkContext.broadcast(automaton))), texts.schema)
+
+    found = marked(docs.drop("n_words", "n_hit", "items", "clean_text"), 0)
+    if blocks > 1:
+        found = staged(found.withColumn("_row", F.monotonically_increasing_id()), "benchmark-words")
+        texts = found.select("_row", "text")
+        later = [staged(marked(texts, n).where("_hits is not null").drop("text", "n_words"), "benchmark-hits") for n in range(1, blocks)]
+        found = _with_hits(found, reduce(DataFrame.unionByName, later))
     return _without_hits(found)
 
 
+def _with_hits(found: DataFrame, later: DataFrame) -> DataFrame:
+    """``found`` with the hits and items of ``later``, which has a row for each block of items that hits a document."""
+    names = F.array_distinct(F.flatten(F.collect_list("items")))
+    each = later.groupBy("_row").agg(F.flatten(F.collect_list("_hits")).alias("_more_hits"), names.alias("_more_items"))
+
+    def both(own: str, more: str) -> Column:
+        return F.when(F.col(own).isNotNull() & F.col(more).isNotNull(), F.concat(own, more)).otherwise(F.coalesce(own, more))
+
+    joined = found.join(each, "_row", "left")
+    items = F.array_sort(F.array_distinct(both("items", "_more_items")))
+    return joined.withColumns({"_hits": both("_hits", "_more_hits"), "items": items}).drop("_row", "_more_hits", "_more_items")
+
+
 def _reader(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
-            hits, items = batch.column("_hit").to_pylist(), batch.column("items").to_pylist()
+            hits, items = [None] * len(batch), [None] * len(batch)
             counts = np.zeros(len(batch), np.int64)
             for row, data, offsets in text_slices(batch.column("text")):
                 starts, ends, bounds = word_bounds(data, offsets, ALPHANUMERIC)
@@ -196,21 +214,20 @@ def _reader(shared):
                         marks[doc][0][at : at + len(hit)] |= hit
                         marks[doc][1].update(names)
                 for doc, (hit, names) in marks.items():
-                    if hits[row + doc]:
-                        hit |= np.unpackbits(np.frombuffer(hits[row + doc], np.uint8), count=len(hit)).astype(bool)
-                    hits[row + doc] = np.packbits(hit).tobytes()
-                    items[row + doc] = sorted((names - {None}) | set(items[row + doc] or []))
-            new = {"_hit": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string())), "n_words": pa.array(counts)}
+                    hits[row + doc] = [np.packbits(hit).tobytes()]
+                    items[row + doc] = sorted(names - {None})
+            new = {"_hits": pa.array(hits, pa.list_(pa.binary())), "items": pa.array(items, pa.list_(pa.string())), "n_words": pa.array(counts)}
             yield pa.RecordBatch.from_arrays([new.get(n, c) for n, c in zip(batch.schema.names, batch.columns)], names=batch.schema.names)
 
     return run
 
 
-def _cut(text: str, packed: bytes) -> tuple[int, str]:
+def _cut(text: str, packed: list[bytes]) -> tuple[int, str]:
     """Number of hit words, and the text without each stretch of them."""
     data = text.encode()
     starts, ends, _ = word_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]), ALPHANUMERIC)
-    hit = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(starts)).astype(np.int8)
+    merged = np.bitwise_or.reduce([np.frombuffer(hits, np.uint8) for hits in packed])
+    hit = np.unpackbits(merged, count=len(starts)).astype(np.int8)
     edges = np.flatnonzero(np.diff(hit, prepend=0, append=0))
     kept, at = [], 0
     for first, after in zip(edges[::2], edges[1::2]):
@@ -220,12 +237,12 @@ def _cut(text: str, packed: bytes) -> tuple[int, str]:
 
 
 def _without_hits(found: DataFrame) -> DataFrame:
-    schema = found.drop("_hit").select("*", F.lit(0).cast("long").alias("n_hit"), F.col("text").alias("clean_text")).schema
+    schema = found.drop("_hits").select("*", F.lit(0).cast("long").alias("n_hit"), F.col("text").alias("clean_text")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = batch.column("text"), np.zeros(len(batch), np.int64)
-            hits = batch.column("_hit").to_pylist()
+            hits = batch.column("_hits").to_pylist()
             if any(hits):
                 clean = texts.to_pylist()
                 for row, packed in enumerate(hits):
@@ -234,7 +251,7 @@ def _without_hits(found: DataFrame) -> DataFrame:
                 clean = pa.array(clean, texts.type)
             else:
                 clean = texts
-            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "_hit"]
+            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "_hits"]
             yield pa.RecordBatch.from_arrays(
                 [*(c for _, c in kept), pa.array(counts), clean], names=[*(n for n, _ in kept), "n_hit", "clean_text"]
             )
