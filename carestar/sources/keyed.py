@@ -2,10 +2,10 @@
 
 Rows are spread over buckets by a hash of their key.  An upsert appends the rows
 that arrived as new files of their buckets; nothing else is written, and buckets
-without arrivals keep their files.  Where a bucket's later files have grown as
-large as the one before them, they are merged.  So a bucket never has more than
-a few generations of files, and what an upsert writes stays in proportion to
-what arrived.
+without arrivals keep their files.  Where a bucket has ``GENERATIONS`` files of
+about one size, they are merged.  So a bucket never has more than a few
+generations of files, a row is rewritten only a few times however many upserts
+follow, and what an upsert writes stays in proportion to what arrived.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from carestar.operators.relational import latest_per_key
 from carestar.sources.sinks import _fs
 
 
+GENERATIONS = 4  # of about one size, before they are merged
+
+
 class Piece(NamedTuple):
     """Files of one bucket that stand for all its arrivals from version ``since`` to ``version``."""
 
@@ -90,11 +93,12 @@ class KeyedTable:
         return 1 + max((int(status.getPath().getName()[2:]) for status in self._found("v=*")), default=0)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        spread = rows.hint("rebalance", "bucket")  # few files per bucket, and large buckets in several tasks
-        spread.write.partitionBy("since", "bucket").parquet(f"{self.path}/v={version:06d}")
+        if self.buckets > 1:
+            rows = rows.hint("rebalance", "bucket")  # few files per bucket, and large buckets in several tasks
+        rows.write.partitionBy("since", "bucket").parquet(f"{self.path}/v={version:06d}")
 
     def _merge(self) -> None:
-        """Merge a bucket's latest files with those before them that are no larger."""
+        """Merge a bucket's latest files with those before them that are no larger, once they are many."""
         starts, merged = [], []
         for bucket, pieces in self._pieces().items():
             *earlier, last = pieces
@@ -102,7 +106,7 @@ class KeyedTable:
             while earlier and earlier[-1].size <= size:
                 group.append(earlier.pop())
                 size += group[-1].size
-            if len(group) > 1:
+            if len(group) >= GENERATIONS:
                 starts.append((bucket, group[-1].since))
                 merged += group
         if starts:
