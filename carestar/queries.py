@@ -31,7 +31,7 @@ from carestar.plans import visit_analytics as va
 from carestar.plans.scope import TAGS
 from carestar.plans.transactions import current_charges_between
 from carestar.sources.schemas import REPORT_COLUMNS, table_schema
-from carestar.sources.sinks import finished, new_run_folder
+from carestar.sources.sinks import finished, new_run_folder, written_once
 from carestar.sources.warehouse import load_warehouse, read_table
 from carestar.streaming.arrivals import write_arrivals
 from carestar.streaming.charge_stream import ChargePostingStream
@@ -81,13 +81,17 @@ def ranked_accounts(spark: SparkSession, base: str) -> DataFrame:
     return ch.scoped_ranked_accounts(_scoped_detail(spark, base)[2]).drop(*TAGS)
 
 
+def _summary(spark: SparkSession, base: str) -> DataFrame:
+    """The summary reads the charge detail twice, so the detail is written once."""
+    return ch.scoped_charge_summary(written_once(_scoped_detail(spark, base)[2], "charge-detail"))
+
+
 def charge_summary(spark: SparkSession, base: str) -> DataFrame:
-    return ch.scoped_charge_summary(_scoped_detail(spark, base)[2]).drop(*TAGS)
+    return _summary(spark, base).drop(*TAGS)
 
 
 def encounter_charge_counts(spark: SparkSession, base: str) -> DataFrame:
-    summary = ch.scoped_charge_summary(_scoped_detail(spark, base)[2])
-    return ch.scoped_encounter_charge_counts(summary).drop(*TAGS)
+    return ch.scoped_encounter_charge_counts(_summary(spark, base)).drop(*TAGS)
 
 
 def encounter_charge_category(spark: SparkSession, base: str) -> DataFrame:

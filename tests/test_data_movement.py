@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from builders import T0, base_tables, build, charge
 
-from carestar.plans.transactions import CurrentTransactionStore
+from carestar.plans.transactions import CurrentTransactionStore, current_charges_between
 from carestar.sources.schemas import table_schema
 from carestar.sources.sinks import new_run_folder
 
@@ -20,6 +20,21 @@ def warehouse(spark, *lines):
     return build(spark, base_tables() | {"billing_transaction_fact": list(lines)})
 
 
+def test_a_window_ranks_versions_without_joining_them(spark):
+    later = T0 + dt.timedelta(days=1)
+    stays = charge("Hospital", 21, "A", "5", 1)
+    leaves = charge("Hospital", 21, "B", "7", 1)
+    enters = charge("Hospital", 21, "C", "9", 1, service_date_key=20181201)
+    w = warehouse(
+        spark, stays, leaves, enters, leaves | {"service_date_key": 20190301, "extracted_at": later},
+        enters | {"service_date_key": 20190131, "extracted_at": later},
+    )
+    found = current_charges_between(w.billing_transaction_fact, 20190101, 20190201)
+    assert "Join" not in plan(found) and found.columns == w.billing_transaction_fact.columns
+    assert {(r.billing_procedure_code, r.service_date_key) for r in found.collect()} == {("A", 20190115), ("C", 20190131)}
+    assert current_charges_between(w.billing_transaction_fact, None, None).isEmpty()
+
+
 def test_an_extract_is_written_once_until_there_are_many(spark):
     store = CurrentTransactionStore(spark, new_run_folder(spark, "test-moves"), table_schema("billing_transaction_fact"))
     line = charge("Hospital", 21, "A", "5", 1)
