@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from builders import T0, base_tables, build, charge
 
+from carestar.plans.charge_analytics import location_charge_rollup
 from carestar.plans.transactions import CurrentTransactionStore, current_charges_between
 from carestar.sources.schemas import table_schema
 from carestar.sources.sinks import new_run_folder
@@ -43,3 +44,13 @@ def test_an_extract_is_written_once_until_there_are_many(spark):
         found = store.upsert(rows.billing_transaction_fact)
     assert [r.amount for r in found.collect()] == [1]
     assert len(store._found("v=*")) == 2
+
+
+def test_a_location_counts_departments_and_encounters_apart(spark):
+    w = warehouse(
+        spark, charge("Hospital", 21, "A", "5", 1), charge("Hospital", 21, "B", "7", 1, encounter_key=2),
+        charge(None, 21, "B", "1", 1, encounter_key=-1, service_department_key=-1),
+    )
+    found = location_charge_rollup(w.billing_transaction_fact, w.department_dim)
+    assert "Expand" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("L1", "Hospital", "Campus", 12, 1, 2), (None, None, "*Unspecified", 1, 1, 0)}
