@@ -42,29 +42,39 @@ SOURCE_NAMES = {
 }
 
 
+#: The transaction columns that the charge detail is built from.
+DETAIL_SOURCE = (*SOURCE_NAMES.values(), "department_key", "amount", "billing_procedure_quantity")
+
+
+def of_known_encounters(charge_lines: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Charge lines with a positive encounter key that exists."""
+    existing = encounters.where(F.col("encounter_key") > 0).select("encounter_key")
+    return charge_lines.where(F.col("encounter_key") > 0).join(existing, "encounter_key", "left_semi")
+
+
 def scoped_charge_detail(
     charge_lines: DataFrame,
-    encounters: DataFrame,
+    encounters: DataFrame | None,
     departments: DataFrame,
     scope: Scope,
 ) -> DataFrame:
     """Net charges per scope tags, grain, billing system, account and procedure code.
 
     ``charge_lines`` are current charge lines (see ``current_charges``); a job
-    that runs several windows stages them once.  Kept: lines with a service
+    that runs several windows stages those ``of_known_encounters`` once, and gives
+    no ``encounters``.  Kept: lines with a service
     date in a window, an existing encounter with a positive key, and a
     transaction department (not the service department) in a covered area.
     Measures: summed amount and quantity, and the count of non-zero amounts.
     """
-    lines = charge_lines.where(F.col("encounter_key") > 0)
-    lines = scope.restrict(lines, "service_date_key")
+    lines = scope.restrict(charge_lines, "service_date_key")
     area = F.col("service_area_epic_id")
     in_area = departments.where(F.array_contains(scope.area_array(departments), area)).select(
         F.col("department_key").alias("_dept"), area.alias(AREA_TAG)
     )
     lines = lines.join(bounded_broadcast(in_area), F.col("department_key") == F.col("_dept")).drop("_dept")
-    existing = encounters.where(F.col("encounter_key") > 0).select("encounter_key")
-    lines = lines.join(existing, "encounter_key", "left_semi")
+    if encounters is not None:
+        lines = of_known_encounters(lines, encounters)
     return lines.groupBy(*TAGS, *[F.col(src).alias(dst) for dst, src in SOURCE_NAMES.items()]).agg(
         F.sum("amount").alias("ChargeAmount"),
         F.sum("billing_procedure_quantity").alias("BillingProcedureQuantity"),

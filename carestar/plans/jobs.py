@@ -4,9 +4,10 @@ Both run one unit of work (a month, a service day) per Spark job, write it
 as its own partition by dynamic overwrite, and record it in a ledger only
 after the write committed.  A restart reads the ledger and skips finished
 units; a unit interrupted mid-write is simply redone and replaces its
-partition, so nothing is lost or written twice.  The current charge lines
-are staged once per run (a written table in the shared folder), so each
-unit reads them instead of re-deduplicating the transaction table.
+partition, so nothing is lost or written twice.  The current charge lines of
+known encounters are staged once per run (a written table in the shared folder),
+so each unit reads them instead of re-deduplicating the transaction table and
+looking up all encounters again.
 """
 
 from __future__ import annotations
@@ -16,30 +17,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.params import ReportParams
-from carestar.plans.charges import scoped_charge_detail
+from carestar.plans.charges import DETAIL_SOURCE, of_known_encounters, scoped_charge_detail
 from carestar.plans.dimensions import resolve_window
 from carestar.plans.report import encounter_charge_report_by_month, month_labels
 from carestar.plans.scope import TAGS, single_scope
-from carestar.plans.transactions import current_charges
+from carestar.plans.transactions import current_charges, current_charges_between
 from carestar.sources.schemas import REPORT_DDL, schema_of
 from carestar.sources.sinks import Ledger, committed, path_exists, write_partitions
 from carestar.sources.warehouse import Warehouse
 
 
 def stage_charge_lines(w: Warehouse, path: str, lo: int | None = None, hi: int | None = None, refresh: bool = False) -> DataFrame:
-    """Write the current charge lines, partitioned by service date key; a resumed run reuses them unless ``refresh``.
+    """Write the current charge lines of known encounters, partitioned by service date key; a resumed run reuses them unless ``refresh``.
 
     Optionally only service dates in [lo, hi].  Partitioning by service date
     lets each unit's window filter prune the staged table to its own days.
     """
     spark = w.spark
     if refresh or not committed(spark, path):
-        lines = current_charges(w.billing_transaction_fact)
         if lo is not None and hi is not None:
-            lines = lines.where(F.col("service_date_key").between(lo, hi))
+            lines = current_charges_between(w.billing_transaction_fact, lo, hi)
+        else:
+            lines = current_charges(w.billing_transaction_fact)
+        lines = of_known_encounters(lines, w.encounter_fact).select(*DETAIL_SOURCE)
         lines.write.mode("overwrite").partitionBy("service_date_key").parquet(path)
-    schema = w.billing_transaction_fact.schema
-    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+    schema = w.billing_transaction_fact.select(*DETAIL_SOURCE).schema
+    return spark.read.schema(schema).parquet(path).select(*DETAIL_SOURCE)
 
 
 def backfill_report(
@@ -104,10 +107,10 @@ def incremental_charge_detail(
             continue
         if stop_after is not None and ran >= stop_after:
             break
-        detail = scoped_charge_detail(lines, w.encounter_fact, w.department_dim, single_scope(day, day, params.service_area))
+        detail = scoped_charge_detail(lines, None, w.department_dim, single_scope(day, day, params.service_area))
         write_partitions(detail.drop(*TAGS), out_path, "ServiceDateKey", (day,) if day in rerun else ())
         ledger.mark(str(day))
         ran += 1
-    everything = scoped_charge_detail(lines, w.encounter_fact, w.department_dim, single_scope(lo, hi, params.service_area))
+    everything = scoped_charge_detail(lines, None, w.department_dim, single_scope(lo, hi, params.service_area))
     schema = everything.drop(*TAGS).schema
     return _written(spark, out_path, schema).select(schema.names)

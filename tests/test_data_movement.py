@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from builders import T0, base_tables, build, charge
+from pyspark.sql import functions as F
 
+from carestar.plans import jobs
 from carestar.plans.charge_analytics import location_charge_rollup
 from carestar.plans.transactions import CurrentTransactionStore, current_charges_between
 from carestar.sources.schemas import table_schema
@@ -54,3 +56,12 @@ def test_a_location_counts_departments_and_encounters_apart(spark):
     found = location_charge_rollup(w.billing_transaction_fact, w.department_dim)
     assert "Expand" not in plan(found)
     assert {tuple(r) for r in found.collect()} == {("L1", "Hospital", "Campus", 12, 1, 2), (None, None, "*Unspecified", 1, 1, 0)}
+
+
+def test_days_and_months_share_lines_with_a_known_encounter(spark):
+    w = warehouse(spark, charge("Hospital", 21, "A", "5", 1), charge("Hospital", 21, "A", "7", 1, encounter_key=99))
+    lines = jobs.stage_charge_lines(w, new_run_folder(spark, "test-lines"))
+    assert [r.encounter_key for r in lines.select("encounter_key").collect()] == [1]
+    assert "line_comment" not in lines.columns
+    run = new_run_folder(spark, "test-days")
+    assert jobs.incremental_charge_detail(w, run, f"{run}-work").agg(F.sum("ChargeAmount")).first()[0] == 5
