@@ -70,16 +70,17 @@ class ReportInputs:
 
 
 def report_inputs(w: Warehouse, scope: Scope, charge_lines: DataFrame | None = None) -> ReportInputs:
-    """Build the shared inputs; ``charge_lines`` may be pre-staged current charge lines."""
+    """Build the shared inputs; ``charge_lines`` may be pre-staged current charge lines of known encounters."""
+    encounters = w.encounter_fact if charge_lines is None else None
     if charge_lines is None:
         charge_lines = current_charges_between(w.billing_transaction_fact, *scope.bounds())
-    # The charge detail feeds the summary twice (sums and ranked accounts) and
-    # through it all four branches, each pruning different columns, so the
-    # transaction scan and its deduplication shuffle would run once per
-    # consumer.  Writing it once keeps that to a single pass; it holds the
+    # The charge detail feeds the summary twice (sums and ranked accounts), and
+    # the summary feeds all four branches, each pruning different columns, so the
+    # scans, aggregations and their shuffles would run once per consumer.
+    # Writing both once keeps that to a single pass; they hold the
     # window's aggregated charges only.
-    detail = written_once(scoped_charge_detail(charge_lines, w.encounter_fact, w.department_dim, scope), "charge-detail")
-    summary = scoped_charge_summary(detail)
+    detail = written_once(scoped_charge_detail(charge_lines, encounters, w.department_dim, scope), "charge-detail")
+    summary = written_once(scoped_charge_summary(detail), "charge-summary")
     return ReportInputs(
         summary=summary,
         counts=scoped_encounter_charge_counts(summary),
@@ -293,13 +294,18 @@ def _scoped_visit_appointments(inp: ReportInputs) -> DataFrame:
     )
 
 
-def _charge_rows_category_and_accounts(rows: DataFrame, inp: ReportInputs) -> DataFrame:
-    """Add the branch's own per-encounter category, then the optional account ids."""
+def _with_category(rows: DataFrame) -> DataFrame:
+    """Add the branch's own per-encounter category."""
     per_encounter = Window.partitionBy("EncounterKey", *TAGS)
-    rows = rows.withColumn(
+    return rows.withColumn(
         "_category",
         charge_category(F.sum("HBChargeCount").over(per_encounter), F.sum("PBChargeCount").over(per_encounter)),
     )
+
+
+def _with_patient_and_accounts(rows: DataFrame, inp: ReportInputs) -> DataFrame:
+    """Add the patient and the optional account ids, while the rows that these joins shuffle are still narrow."""
+    rows = rows.join(inp.patients, F.col("PatientDurableKey") == F.col("pat_key"))
     hb = role(inp.accounts, {"hb_key": "billing_account_key", "HospitalAccountEpicId": "account_epic_id"})
     pb = role(
         inp.accounts, {"pb_key": "billing_account_key", "PrimaryProfessionalAccountEpicId": "account_epic_id"}
@@ -348,20 +354,16 @@ def _with_charge_roles(rows: DataFrame, inp: ReportInputs, appt_provider: str, a
             _appt_department(inp),
             (F.col(appt_dept) == F.col("ad_key")) & (F.col(AREA_TAG) == F.col("ad_area")),
         )
-        .join(inp.patients, F.col("PatientDurableKey") == F.col("pat_key"))
     )
 
 
 def _visit_charge_rows(inp: ReportInputs) -> DataFrame:
-    c = inp.summary.where(F.col("EncounterKey") > 0)
-    v = _visits(inp)
-    rows = (
-        c.join(v, (F.col("EncounterKey") == F.col("v_enc")) & (F.col(WINDOW_TAG) == F.col("v_win")))
-        .join(inp.encounters, F.col("v_enc") == F.col("e_enc"))
-        .join(_statuses(inp), F.col("v_profile") == F.col("a_profile"))
+    c = _with_patient_and_accounts(inp.summary.where(F.col("EncounterKey") > 0), inp)
+    v = _visits(inp).join(inp.encounters, F.col("v_enc") == F.col("e_enc"))
+    rows = c.join(v, (F.col("EncounterKey") == F.col("v_enc")) & (F.col(WINDOW_TAG) == F.col("v_win"))).join(
+        _statuses(inp), F.col("v_profile") == F.col("a_profile")
     )
-    rows = _with_charge_roles(rows, inp, "v_provider", "v_dept")
-    return _charge_rows_category_and_accounts(rows, inp)
+    return _with_category(_with_charge_roles(rows, inp, "v_provider", "v_dept"))
 
 
 def _scoped_visit_charges(inp: ReportInputs) -> DataFrame:
@@ -416,11 +418,10 @@ def _scoped_non_visit_appointments(inp: ReportInputs) -> DataFrame:
 
 
 def _non_visit_charge_rows(inp: ReportInputs) -> DataFrame:
-    c = inp.summary
+    c = _with_patient_and_accounts(inp.summary, inp)
     n = _non_visits(inp)
     rows = c.join(n, (F.col("EncounterKey") == F.col("n_enc")) & (F.col(WINDOW_TAG) == F.col("n_win")))
-    rows = _with_charge_roles(rows, inp, "n_provider", "n_dept")
-    return _charge_rows_category_and_accounts(rows, inp)
+    return _with_category(_with_charge_roles(rows, inp, "n_provider", "n_dept"))
 
 
 def charge_rows_per_grain(inp: ReportInputs) -> DataFrame:
