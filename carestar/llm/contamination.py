@@ -1,52 +1,63 @@
-"""Benchmark decontamination with a generalised suffix automaton.
+"""Benchmark decontamination with generalised suffix automata.
 
-The automaton holds every run of words of all benchmark items.  Reading a
-document word by word, it knows at each word how many words back the text still
-runs along some item.  Words in a run of at least ``window`` words are hit.
+1. Every window of words of the benchmark items has a hash, and a Bloom filter holds
+   them all.  Each text is read once, and asks for the windows that the filter knows.
+2. Those windows meet the items' own, so each slice of texts is told the passages of
+   items that concern it.
+3. An automaton holds every run of words of these passages.  Reading a document word
+   by word, it knows at each word how many words back the text still runs along some
+   passage.  Words in a run of at least ``window`` words are hit.
+
+The work grows with the texts and with the items, not with the product of both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.frames import read_table, set_aside, staged, tidy
-from carestar.llm.hashing import ALPHANUMERIC, FOLDED, Running, text_slices, word_bounds
+from carestar.llm.hashing import ALPHANUMERIC, FOLDED, Running, mix, text_slices, word_bounds
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SEGMENT = 1 << 18  # bits in one segment of the filter
+_SEGMENT_WINDOWS = _SEGMENT // 32  # so about one in 100,000 unknown windows passes
+_MAX_SEGMENTS = 2048  # 64 MB; of more windows, more unknown ones pass, and find no partner later
 
 
 class SuffixAutomaton:
-    """All runs of words of several items; words are numbered by ``vocabulary``, their sorted hashes.
+    """All runs of words of several passages; words are numbered by ``vocabulary``, their sorted hashes.
 
-    An item shorter than ``window`` words is hit only as a whole.
+    Each passage comes with the ids of the items that have its first window, its second, and so on.
+    One shorter than ``window`` words is a whole item, and hit only as a whole.
     """
 
-    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int):
+    def __init__(self, passages: list[tuple[list[list[str]], list[int]]], window: int):
         self.window = window
-        self.vocabulary = np.unique(np.concatenate([w for _, w in items] or [np.empty(0, np.uint64)]))
-        self.shortest = min([min(len(w), window) for _, w in items if len(w)], default=window)
+        self.vocabulary = np.unique(np.concatenate([np.array(words, np.int64) for _, words in passages]))
+        self.shortest = min(min(len(words), window) for _, words in passages)
         self.next: list[dict[int, int]] = [{}]
         self.length, self.link = [0], [-1]
-        ends: list[tuple[int, str | None, int]] = []  # state at each item's word, item, words so far
-        wholes: list[tuple[int, str | None, int]] = []
-        for item, words in items:
+        ends: list[tuple[int, list[str]]] = []  # state at the end of each window, and its items
+        wholes: list[tuple[int, list[str], int]] = []
+        for items, words in passages:
             last = 0
             for n, word in enumerate(np.searchsorted(self.vocabulary, words).tolist(), 1):
                 last = self._extend(last, word)
-                ends.append((last, item, n))
-            if 0 < len(words) < window:
-                wholes.append((last, item, len(words)))
-        self.items: dict[int, set[str | None]] = {}  # by state: items with the window that ends there
-        for state, item, n in ends:
-            if n >= window:
-                self.items.setdefault(self._suffix(state, window), set()).add(item)
-        self.whole: dict[int, tuple[int, set[str | None]]] = {}  # by state: length and names of short items
-        for state, item, n in wholes:
-            self.whole.setdefault(self._suffix(state, n), (n, set()))[1].add(item)
+                if n >= window:
+                    ends.append((last, items[n - window]))
+            if len(words) < window:
+                wholes.append((last, items[0], len(words)))
+        self.items: dict[int, set[str]] = {}  # by state: items with the window that ends there
+        for state, items in ends:
+            self.items.setdefault(self._suffix(state, window), set()).update(items)
+        self.whole: dict[int, tuple[int, set[str]]] = {}  # by state: length and names of short items
+        for state, items, n in wholes:
+            self.whole.setdefault(self._suffix(state, n), (n, set()))[1].update(items)
         self.nearest = [0] * len(self.link)  # the next shorter state at which a short item ends
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
             up = self.link[state]
@@ -94,7 +105,7 @@ class SuffixAutomaton:
             self.link[new] = there
         return new
 
-    def read(self, words: list[int], hit: np.ndarray, found: set[str | None]) -> None:
+    def read(self, words: list[int], hit: np.ndarray, found: set[str]) -> None:
         """Mark in ``hit`` the words of all windows in ``words``, and add their items to ``found``."""
         state = matched = 0
         for at, word in enumerate(words, 1):
@@ -117,146 +128,194 @@ class SuffixAutomaton:
                         found |= names
                     short = self.nearest[short]
 
-    def stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-        """The stretches of known words long enough for a window: (first word, word numbers).
+    def stretches(self, hashes: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        """The stretches of known words of one text that are long enough for a window: (first word, word numbers).
 
         The automaton falls back to its start at any other word, so these are all it needs to read.
         """
-        if not len(self.vocabulary) or not len(hashes):
-            return
         numbers = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        known = self.vocabulary[numbers] == hashes
-        first = known.copy()
-        first[1:] &= ~known[:-1]
-        text_starts = bounds[:-1][bounds[:-1] < len(hashes)]
-        first[text_starts] = known[text_starts]
-        starts = np.flatnonzero(first)
-        stops = np.append(np.flatnonzero(~known), len(hashes))
-        ends = np.minimum(stops[np.searchsorted(stops, starts)], np.append(starts[1:], len(hashes)))
-        for start, end in zip(starts[ends - starts >= self.shortest], ends[ends - starts >= self.shortest]):
-            yield int(start), numbers[start:end].tolist()
+        edges = np.flatnonzero(np.diff((self.vocabulary[numbers] == hashes).astype(np.int8), prepend=0, append=0))
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if end - start >= self.shortest:
+                yield start, numbers[start:end].tolist()
 
 
-def _word_hashes(text: str | None) -> np.ndarray:
-    for _, data, offsets in text_slices(pa.array([text], pa.string())):
-        starts, ends, _ = word_bounds(data, offsets, ALPHANUMERIC)
-        return Running(data, FOLDED).hashes(starts, ends)
-    return np.empty(0, np.uint64)
+def _windows(hashes: np.ndarray, bounds: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``sizes``, the first words of all windows of so many words, and a hash of each; none crosses texts."""
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    sums = np.zeros(len(hashes), np.uint64)
+    for n in range(1, min(max(sizes, default=0), len(hashes)) + 1):
+        sums = sums[: len(hashes) - n + 1] * _STEP + hashes[n - 1 :]
+        if n in sizes:
+            first = np.flatnonzero(np.arange(n, len(hashes) + 1) <= ends[: len(sums)])
+            yield n, first, mix(sums[first]).view(np.int64)
 
 
-def find_benchmark_words(docs: DataFrame, items: DataFrame, window: int = 10, block_words: int = 100_000) -> DataFrame:
-    """Add what each document shares with benchmark items: ``n_words``, ``n_hit``, ``items`` and ``clean_text``.
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """Every window of ``items``, or the whole of a shorter one: its ``key``, its ``words``, and ``at`` which word of ``item`` it begins."""
 
-    ``docs`` has ``text``; ``items`` has ``item_id`` and ``text``.  Words are runs
-    of letters and digits, A-Z read as a-z.  ``n_hit`` counts the words inside
-    any run of ``window`` words of an item, or inside a whole shorter item;
-    ``items`` are the ids of those items, and ``clean_text`` is the text without
-    each stretch of hit words.  Null texts have no words, and an item without an
-    id hits words but is not listed.  Columns of ``docs`` with these names are
-    replaced.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column("text")):
+                starts, ends, bounds = word_bounds(data, offsets, ALPHANUMERIC)
+                hashes = Running(data, FOLDED).hashes(starts, ends)
+                own = np.minimum(np.diff(bounds), window)
+                for n, first, keys in _windows(hashes, bounds, set(own[own > 0].tolist())):
+                    texts = np.searchsorted(bounds, first, "right") - 1
+                    whole = own[texts] == n  # a shorter run of a longer item is no window
+                    first, keys, texts = first[whole], keys[whole], texts[whole]
+                    words = np.lib.stride_tricks.sliding_window_view(hashes.view(np.int64), n)[first].ravel()
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, n), pa.int32()), pa.array(words))
+                    ids, item = (batch.column(c).take(pa.array(row + texts)) for c in ("item_id", "item"))
+                    columns = [pa.array(keys), lists, item, pa.array(first - bounds[texts]), ids]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "words", "item", "at", "item_id"])
 
-    Items go to the workers in blocks of about ``block_words`` words, so memory
-    stays bounded for any number of items.  Each block reads all texts; those after
-    the first write only the hits they find.
-    """
-    spark = docs.sparkSession
-    benchmark = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull()).distinct()
-    words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]++")))).first()[0] or 0
-    blocks = max(1, -(-words // block_words))
-    start = {"_hits": F.lit(None).cast("array<binary>"), "items": F.lit(None).cast("array<string>"), "n_words": F.lit(0).cast("long")}
+    rows = items.select("item_id", "text", F.xxhash64("text").alias("item"))
+    return rows.mapInArrow(tidy(run), "key long, words array<long>, item long, at long, item_id string")
 
-    def marked(texts: DataFrame, block: int) -> DataFrame:
-        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        automaton = SuffixAutomaton([(r["item_id"], _word_hashes(r["text"])) for r in rows], window)
-        texts = texts.withColumns(start)
-        return texts.mapInArrow(tidy(_reader(spark.sparkContext.broadcast(automaton))), texts.schema)
 
-    found = marked(docs.drop("n_words", "n_hit", "items", "clean_text"), 0)
-    if blocks > 1:
-        found = staged(found.withColumn("_row", F.monotonically_increasing_id()), "benchmark-words")
-        texts = found.select("_row", "text")
-        later = [staged(marked(texts, n).where("_hits is not null").drop("text", "n_words"), "benchmark-hits") for n in range(1, blocks)]
-        found = _with_hits(found, reduce(DataFrame.unionByName, later))
-    return _without_hits(found)
+def _bit(keys: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th of the eight bits that stand for each key in its segment."""
+    return ((keys >> 20) + k * ((keys >> 40) | 1)) & (_SEGMENT - 1)
 
 
-def _with_hits(found: DataFrame, later: DataFrame) -> DataFrame:
-    """``found`` with the hits and items of ``later``, which has a row for each block of items that hits a document."""
-    names = F.array_distinct(F.flatten(F.collect_list("items")))
-    each = later.groupBy("_row").agg(F.flatten(F.collect_list("_hits")).alias("_more_hits"), names.alias("_more_items"))
+def _filter(windows: DataFrame, segments: int) -> tuple[np.ndarray, set[int]]:
+    """A Bloom filter of the windows' keys, one row for each segment, and how many words windows have."""
 
-    def both(own: str, more: str) -> Column:
-        return F.when(F.col(own).isNotNull() & F.col(more).isNotNull(), F.concat(own, more)).otherwise(F.coalesce(own, more))
+    def segment(table: pa.Table) -> pa.Table:
+        keys, bits = table.column("key").to_numpy(), np.zeros(_SEGMENT, bool)
+        for k in range(8):
+            bits[_bit(keys, k)] = True
+        sizes = pa.array([np.unique(table.column("size")).tolist()], pa.list_(pa.int32()))
+        return pa.table({"segment": table.column("segment")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()], "sizes": sizes})
 
-    joined = found.join(each, "_row", "left")
-    items = F.array_sort(F.array_distinct(both("items", "_more_items")))
-    return joined.withColumns({"_hits": both("_hits", "_more_hits"), "items": items}).drop("_row", "_more_hits", "_more_items")
+    keys = windows.select(F.pmod("key", F.lit(segments)).alias("segment"), "key", F.size("words").alias("size")).distinct()
+    filled = keys.groupBy("segment").applyInArrow(segment, "segment long, bits binary, sizes array<int>").collect()
+    bits = np.zeros((segments, _SEGMENT // 8), np.uint8)
+    for row in filled:
+        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits, {size for row in filled for size in row["sizes"]}
 
 
-def _reader(shared):
+def _passing(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Positions of the keys that the filter knows, and of a few others."""
+    at, segments = np.arange(len(keys)), keys % len(bits)
+    for k in range(8):
+        bit = _bit(keys[at], k)
+        at = at[bits[segments[at], bit >> 3] >> (bit & 7) & 1 > 0]
+    return at
+
+
+def _asking(shared):
+    """Count the words of each text, and note in ``_keys`` which windows it may share with items; ``_slice`` is the id of its slice."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        bits, sizes = shared.value
         for batch in batches:
-            hits, items = [None] * len(batch), [None] * len(batch)
-            counts = np.zeros(len(batch), np.int64)
+            asked, counts = [None] * len(batch), np.zeros(len(batch), np.int64)
+            slices = batch.column("_slice").to_numpy().copy()
             for row, data, offsets in text_slices(batch.column("text")):
                 starts, ends, bounds = word_bounds(data, offsets, ALPHANUMERIC)
                 counts[row : row + len(bounds) - 1] = np.diff(bounds)
-                marks: dict[int, tuple[np.ndarray, set]] = {}
-                for first, numbers in automaton.stretches(Running(data, FOLDED).hashes(starts, ends), bounds):
-                    hit, names = np.zeros(len(numbers), bool), set()
-                    automaton.read(numbers, hit, names)
-                    if hit.any():
-                        doc = int(np.searchsorted(bounds, first, "right")) - 1
-                        if doc not in marks:
-                            marks[doc] = np.zeros(bounds[doc + 1] - bounds[doc], bool), set()
-                        at = first - bounds[doc]
-                        marks[doc][0][at : at + len(hit)] |= hit
-                        marks[doc][1].update(names)
-                for doc, (hit, names) in marks.items():
-                    hits[row + doc] = [np.packbits(hit).tobytes()]
-                    items[row + doc] = sorted(names - {None})
-            new = {"_hits": pa.array(hits, pa.list_(pa.binary())), "items": pa.array(items, pa.list_(pa.string())), "n_words": pa.array(counts)}
+                slices[row : row + len(bounds) - 1] = slices[row]
+                for _, first, keys in _windows(Running(data, FOLDED).hashes(starts, ends), bounds, sizes):
+                    at = _passing(keys, bits)
+                    for text, key in zip((np.searchsorted(bounds, first[at], "right") - 1 + row).tolist(), keys[at].tolist()):
+                        asked[text] = asked[text] or []
+                        asked[text].append(key)
+            new = {"_keys": pa.array(asked, pa.list_(pa.int64())), "_slice": pa.array(slices), "n_words": pa.array(counts)}
             yield pa.RecordBatch.from_arrays([new.get(n, c) for n, c in zip(batch.schema.names, batch.columns)], names=batch.schema.names)
 
     return run
 
 
-def _cut(text: str, packed: list[bytes]) -> tuple[int, str]:
-    """Number of hit words, and the text without each stretch of them."""
-    data = text.encode()
-    starts, ends, _ = word_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]), ALPHANUMERIC)
-    merged = np.bitwise_or.reduce([np.frombuffer(hits, np.uint8) for hits in packed])
-    hit = np.unpackbits(merged, count=len(starts)).astype(np.int8)
-    edges = np.flatnonzero(np.diff(hit, prepend=0, append=0))
-    kept, at = [], 0
-    for first, after in zip(edges[::2], edges[1::2]):
-        kept.append(data[at : starts[first]])
-        at = ends[after - 1]
-    return int(hit.sum()), b"".join([*kept, data[at:]]).decode()
+def _passages(windows: pa.Table, window: int, block_words: int) -> Iterator[list[tuple[list[list[str]], list[int]]]]:
+    """Windows that follow each other in an item joined to passages, in blocks of about ``block_words`` words."""
+    block, size = [], 0
+    for row in windows.select(["item", "at", "words", "items"]).sort_by([("item", "ascending"), ("at", "ascending")]).to_pylist():
+        words = row["words"]
+        if block and len(words) == window <= len(block[-1][1]) and block[-1][1][len(block[-1][1]) - window + 1 :] == words[:-1]:
+            words = words[-1:]
+            block[-1][0].append(row["items"])
+            block[-1][1].extend(words)
+        else:
+            block.append(([row["items"]], words))
+        size += len(words)
+        if size >= block_words:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+class _Text:
+    """One document's words, which of them are hit, and by which items."""
+
+    def __init__(self, text: str):
+        self.data = text.encode()
+        data = np.frombuffer(self.data, np.uint8)
+        self.starts, self.ends, _ = word_bounds(data, np.array([0, len(data)]), ALPHANUMERIC)
+        self.hashes = Running(data, FOLDED).hashes(self.starts, self.ends).view(np.int64)
+        self.hit, self.items = np.zeros(len(self.starts), bool), set()
+
+    def read(self, automaton: SuffixAutomaton) -> None:
+        for first, numbers in automaton.stretches(self.hashes):
+            automaton.read(numbers, self.hit[first : first + len(numbers)], self.items)
+
+    def clean(self) -> str:
+        """The text without each stretch of hit words."""
+        edges = np.flatnonzero(np.diff(self.hit.astype(np.int8), prepend=0, append=0))
+        kept, at = [], 0
+        for first, after in zip(edges[::2], edges[1::2]):
+            kept.append(self.data[at : self.starts[first]])
+            at = self.ends[after - 1]
+        return b"".join([*kept, self.data[at:]]).decode()
 
 
-def _without_hits(found: DataFrame) -> DataFrame:
-    schema = found.drop("_hits").select("*", F.lit(0).cast("long").alias("n_hit"), F.col("text").alias("clean_text")).schema
+def find_benchmark_words(docs: DataFrame, items: DataFrame, window: int = 10, block_words: int = 100_000) -> DataFrame:
+    """Add what each document shares with benchmark items: ``n_words``, ``n_hit``, ``items`` and ``clean_text``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts = batch.column("text"), np.zeros(len(batch), np.int64)
-            hits = batch.column("_hits").to_pylist()
-            if any(hits):
-                clean = texts.to_pylist()
-                for row, packed in enumerate(hits):
-                    if packed:
-                        counts[row], clean[row] = _cut(clean[row], packed)
-                clean = pa.array(clean, texts.type)
-            else:
-                clean = texts
-            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "_hits"]
-            yield pa.RecordBatch.from_arrays(
-                [*(c for _, c in kept), pa.array(counts), clean], names=[*(n for n, _ in kept), "n_hit", "clean_text"]
-            )
-
-    return found.mapInArrow(tidy(run), schema)
+    ``docs`` has ``text``; ``items`` has ``item_id`` and ``text``.  Words are runs
+    of letters and digits, A-Z read as a-z.  ``n_hit`` counts the words inside
+    any run of ``window`` words of an item, or inside a whole shorter item;
+    ``items`` are the ids of those items, and ``clean_text`` is the text without
+    each stretch of hit words.  Null texts have no words, and an item without an
+    id hits words but is not listed.  Columns of ``docs`` with these names are
+    replaced.
+
+    An automaton holds about ``block_words`` words of passages; a slice of texts that
+    shares more with the items is read by several, so memory stays bounded.
+    """
+    spark = docs.sparkSession
+    benchmark = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull()).distinct()
+    words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]++")))).first()[0] or 0
+    windows = _item_windows(benchmark, window)
+    shared = spark.sparkContext.broadcast(_filter(windows, min(_MAX_SEGMENTS, 1 + words // _SEGMENT_WINDOWS)))
+
+    start = {"n_words": F.lit(0).cast("long"), "_slice": F.monotonically_increasing_id(), "_keys": F.lit(None).cast("array<long>")}
+    texts = docs.drop("n_words", "n_hit", "items", "clean_text").withColumns(start)
+    read = staged(texts.mapInArrow(tidy(_asking(shared)), texts.schema), "benchmark-words")
+    untouched = read.where("_keys is null").drop("_slice", "_keys")
+    nothing = {"items": F.lit(None).cast("array<string>"), "n_hit": F.lit(0).cast("long"), "clean_text": F.col("text")}
+    untouched = untouched.withColumns(nothing)
+
+    def mark(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [_Text(text) for text in left.column("text").to_pylist()]
+        for block in _passages(right, window, block_words):
+            automaton = SuffixAutomaton(block, window)
+            for text in found:
+                text.read(automaton)
+        items = pa.array([sorted(text.items) if text.hit.any() else None for text in found], pa.list_(pa.string()))
+        counts = pa.array([int(text.hit.sum()) for text in found], pa.int64())
+        clean = pa.array([text.clean() for text in found], pa.string())
+        return left.drop_columns(["_slice"]).append_column("items", items).append_column("n_hit", counts).append_column("clean_text", clean)
+
+    asking = read.where("_keys is not null")
+    asked = asking.select(F.col("_slice").alias("asking"), F.explode("_keys").alias("key")).distinct()
+    place = F.min(F.struct("item", "at")).alias("place")
+    known = windows.groupBy("key", "words").agg(place, F.collect_set("item_id").alias("items")).select("key", "words", "place.*", "items")
+    told = asked.join(known, "key").groupBy("asking")
+    return untouched.unionByName(asking.drop("_keys").groupBy("_slice").cogroup(told).applyInArrow(mark, untouched.schema))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
@@ -266,7 +325,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     if more than ``max_coverage`` of its words are hit.
     """
     own, restored = set_aside(docs, "text", "n_chars")
-    found = find_benchmark_words(own, items, window)
+    found = find_benchmark_words(own, items.select(F.lit(None).alias("item_id"), "text"), window)  # no need to know which items
     changed = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("n_hit") > 0, F.length("clean_text").cast("long")).otherwise(F.col("n_chars"))

@@ -54,3 +54,14 @@ def test_empty_tables(spark):
     docs = documents(spark)
     assert find_benchmark_words(docs, _items(spark).limit(0)).where("n_hit > 0").isEmpty()
     assert decontaminate(nothing(spark), _items(spark)).isEmpty()
+
+
+def test_more_items_take_no_more_passes_over_the_texts(spark):
+    docs, jobs = documents(spark), []
+    for n in (2, 40):
+        items = spark.createDataFrame([(str(k), " ".join(words(200 + k, 50))) for k in range(n)], "item_id string, text string")
+        spark.sparkContext.setJobGroup(f"{n} items", "benchmark words")
+        find_benchmark_words(docs, items, 10, 100)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n} items")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[0] == jobs[1]
